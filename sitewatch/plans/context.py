@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.operators import latest, validate
+from sitewatch.operators import latest, lifecycle, matching, validate
 from sitewatch.session import configure
 from sitewatch.sources.tables import Inputs
 
@@ -49,6 +49,22 @@ class History:
     def registry(self) -> DataFrame:
         return self.inputs.registry_sites
 
+    @cached_property
+    def matches(self) -> DataFrame:
+        """Sites matched to the registry (exact, then by name, else none)."""
+        return matching.match_cascade(self.sites, self.registry)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The non-compliance event log with episode bookkeeping."""
+        return lifecycle.episode_events(
+            self.inputs.export_rows, self.batches, self.bronze, self.documents, self.matches
+        )
+
+    @cached_property
+    def positions(self) -> DataFrame:
+        return lifecycle.batch_positions(self.batches, self.inputs.export_rows)
+
     @cached_property
     def batches_with_rows(self) -> DataFrame:
         """Batches that have rows in the raw history."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.functions.nulls import normalize_null_tokens
-from sitewatch.operators import checks, latest, raw, validate
+from sitewatch.operators import alerts, checks, clients, latest, lifecycle, matching, raw, validate, views
 from sitewatch.plans.context import History
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
 from sitewatch.sources.tables import table_path
@@ -131,3 +131,160 @@ def multi_source_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_metadata_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current documents with their source-specific fields as JSON."""
     return latest.source_metadata(History(spark, base_dir).bronze, SOURCE_METADATA_FIELDS)
+
+
+# --- matching ---------------------------------------------------------------
+
+
+def registry_location_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One registry site per register location id."""
+    return matching.registry_lookup(History(spark, base_dir).registry)
+
+
+def registry_duplicate_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location ids claimed by several registry sites."""
+    return matching.registry_duplicate_locations(History(spark, base_dir).registry)
+
+
+def site_exact_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites linked to the registry by identical location id."""
+    h = History(spark, base_dir)
+    return matching.exact_matches(h.sites, h.registry)
+
+
+def name_similarity_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Same-country (site, registry site) pairs with name score of at least 85."""
+    h = History(spark, base_dir)
+    return matching.name_similarity(h.sites, h.registry, matching.exact_matches(h.sites, h.registry))
+
+
+def site_best_candidate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best registry candidate per site from the similarity join."""
+    h = History(spark, base_dir)
+    pairs = matching.name_similarity(h.sites, h.registry, matching.exact_matches(h.sites, h.registry))
+    return matching.best_candidates(pairs)
+
+
+def site_match_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current site with its registry match."""
+    return History(spark, base_dir).matches.select(
+        "oms_location_id", "site_name", "country", "registry_site_id", "match_confidence", "match_score"
+    )
+
+
+def match_summary_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites matched exactly, by name, and not at all."""
+    return matching.match_summary(History(spark, base_dir).matches)
+
+
+def match_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites matched by name or not at all with their five best candidates."""
+    h = History(spark, base_dir)
+    return matching.review_queue(h.matches, h.registry)
+
+
+def apply_review_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches overridden by the latest review decision per site."""
+    h = History(spark, base_dir)
+    return matching.apply_decisions(h.matches, h.inputs.review_decisions)
+
+
+# --- views ------------------------------------------------------------------
+
+
+def compliance_view_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every registry site with the current documents of its matched sites."""
+    h = History(spark, base_dir)
+    return views.compliance_view(h.registry, h.matches, h.documents)
+
+
+def compliance_view_accepted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer view restricted to accepted document types."""
+    h = History(spark, base_dir)
+    return views.compliance_view_accepted(h.registry, h.matches, h.documents, h.inputs.accepted_types)
+
+
+def unknown_type_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current documents per document type that is not accepted."""
+    h = History(spark, base_dir)
+    return views.unknown_types(h.documents, h.inputs.accepted_types)
+
+
+def registry_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry sites with the register's current facts about them."""
+    h = History(spark, base_dir)
+    return views.registry_enrichment(h.registry, h.matches, h.documents, lifecycle.open_episodes(h.events))
+
+
+# --- alerts -----------------------------------------------------------------
+
+
+def ncr_alerts_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per non-compliance report, raised when it first appears."""
+    return alerts.first_alerts(History(spark, base_dir).bronze).select(*alerts.ALERT_COLUMNS)
+
+
+def alert_status_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts with notification status and time from the delivery log."""
+    h = History(spark, base_dir)
+    return alerts.alert_status(alerts.first_alerts(h.bronze), h.inputs.delivery_log)
+
+
+def delivery_retry_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts to resend: latest attempt failed or never attempted."""
+    h = History(spark, base_dir)
+    return alerts.retry_queue(alerts.first_alerts(h.bronze), h.inputs.delivery_log)
+
+
+def ncr_update_tracking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerted reports updated in the register since their alert."""
+    h = History(spark, base_dir)
+    return alerts.update_tracking(alerts.first_alerts(h.bronze), h.documents)
+
+
+# --- lifecycle --------------------------------------------------------------
+
+
+def batch_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents new, returned, withdrawn and present per snapshot."""
+    h = History(spark, base_dir)
+    return lifecycle.snapshot_diff(h.inputs.export_rows, h.positions)
+
+
+def ncr_lifecycle_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log of non-compliance detections and resolutions."""
+    return History(spark, base_dir).events.select(*lifecycle.EVENT_COLUMNS)
+
+
+def ncr_reissue_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detections following an earlier resolution at the same site."""
+    return lifecycle.reissue_flags(History(spark, base_dir).events)
+
+
+def ncr_site_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each site's current compliance picture."""
+    return lifecycle.site_status(History(spark, base_dir).events)
+
+
+def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Notifications per event: internal team first, then subscribed clients."""
+    h = History(spark, base_dir)
+    return clients.notification_outbox(h.events, h.inputs.subscriptions)
+
+
+def supply_chain_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indirect alerts to clients following a direct buyer of the site."""
+    h = History(spark, base_dir)
+    return clients.supply_chain_alerts(h.events, h.inputs.supplier_links, h.inputs.subscriptions)
+
+
+def client_active_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open reports at the sites each client follows."""
+    h = History(spark, base_dir)
+    return clients.client_active_alerts(h.events, h.inputs.subscriptions)
+
+
+def client_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered compliance history of the sites each client follows."""
+    h = History(spark, base_dir)
+    return clients.client_timeline(h.events, h.inputs.subscriptions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ REQUIRED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.mergeSchema": "false",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 
@@ -44,12 +46,37 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``REQUIRED_CONF`` to an existing session (runtime settings only)."""
+    """Apply ``REQUIRED_CONF`` to an existing session (runtime settings only)
+    and make the package importable on executors."""
     for key, value in REQUIRED_CONF.items():
-        spark.conf.set(key, value)
+        if key == "spark.sql.adaptive.enabled" or spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per application, so the few
+    Python UDFs can import it (``addPyFile`` of a zip of the package)."""
+    app_id = spark.sparkContext.applicationId
+    if app_id in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sitewatch-pkg-"), "sitewatch.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app_id)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
