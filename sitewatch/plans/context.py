@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.operators import latest, lifecycle, matching, validate
-from sitewatch.session import configure
+from sitewatch.session import checkpoint_root, configure
 from sitewatch.sources.tables import Inputs
 
 
@@ -51,15 +51,22 @@ class History:
 
     @cached_property
     def matches(self) -> DataFrame:
-        """Sites matched to the registry (exact, then by name, else none)."""
-        return matching.match_cascade(self.sites, self.registry)
+        """Sites matched to the registry (exact, then by name, else none).
+
+        Checkpointed to the shared checkpoint folder: many jobs read the
+        matches more than once, and the name scoring behind them is the most
+        expensive step, so it runs once and survives lost executors."""
+        checkpoint_root(self.spark)
+        return matching.match_cascade(self.sites, self.registry).checkpoint()
 
     @cached_property
     def events(self) -> DataFrame:
-        """The non-compliance event log with episode bookkeeping."""
+        """The non-compliance event log with episode bookkeeping
+        (checkpointed: small, and read several times by most jobs)."""
+        checkpoint_root(self.spark)
         return lifecycle.episode_events(
             self.inputs.export_rows, self.batches, self.bronze, self.documents, self.matches
-        )
+        ).checkpoint()
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -71,6 +78,6 @@ class History:
         present = self.inputs.export_rows.select("ingestion_batch_id").distinct()
         return self.batches.join(present, "ingestion_batch_id", "left_semi")
 
-    def as_of(self) -> DataFrame:
-        """One row, ``as_of``: the latest landing time of batches with rows."""
-        return self.batches_with_rows.agg(F.max("landed_at").alias("as_of"))
+    def as_of(self):
+        """The latest landing time of batches with rows (one value)."""
+        return self.batches_with_rows.agg(F.max("landed_at")).first()[0]

@@ -8,13 +8,16 @@ warehouse root (see ``sitewatch.session``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.functions.nulls import normalize_null_tokens
-from sitewatch.operators import alerts, checks, clients, latest, lifecycle, matching, raw, validate, views
+from sitewatch.operators import alerts, checks, clients, curation, folding, history, latest, lifecycle, matching, raw, risk, validate, views
 from sitewatch.plans.context import History
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
+from sitewatch.session import new_run_dir
 from sitewatch.sources.tables import table_path
 
 DOCUMENT_OUTPUT = (
@@ -288,3 +291,125 @@ def client_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered compliance history of the sites each client follows."""
     h = History(spark, base_dir)
     return clients.client_timeline(h.events, h.inputs.subscriptions)
+
+
+# --- history ----------------------------------------------------------------
+
+RETENTION_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def site_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Version history of each site's attributes."""
+    return history.site_versions(History(spark, base_dir).bronze)
+
+
+def document_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sightings and versions of each register document."""
+    return history.document_sightings(History(spark, base_dir).bronze)
+
+
+def late_stale_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents delivered late with an older update date."""
+    return history.stale_versions(History(spark, base_dir).bronze)
+
+
+def withdrawn_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current documents missing from the newest snapshot of their source."""
+    h = History(spark, base_dir)
+    pres = lifecycle.presence(h.inputs.export_rows, h.positions)
+    return history.withdrawn_documents(h.documents, pres, h.positions)
+
+
+def site_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites listed under more than one name within one export."""
+    return history.name_conflicts(History(spark, base_dir).bronze)
+
+
+def high_water_filter(spark: SparkSession, base_dir: str, batch_id: str | None = None) -> DataFrame:
+    """Rows of a batch updated at or after the source's high-water mark (by
+    default the newest ``eu_register`` batch)."""
+    h = History(spark, base_dir)
+    batch_id = batch_id or newest_batch_id(h)
+    batch = h.batches.where(F.col("ingestion_batch_id") == batch_id).select("source", "landed_at").first()
+    mark = history.high_water_mark(h.bronze, batch["source"], batch["landed_at"])
+    return history.high_water_rows(h.bronze, batch_id, mark)
+
+
+def history_retention(spark: SparkSession, base_dir: str, cutoff: dt.datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Bronze history kept after the retention cutoff, written as a new table
+    version and read back."""
+    h = History(spark, base_dir)
+    kept = history.retained_history(h.bronze, cutoff)
+    target = new_run_dir(spark, "retained-history")
+    kept.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def incremental_latest_fold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The document state folded batch by batch (each state written as a new
+    version); equal to the full rebuild."""
+    h = History(spark, base_dir)
+    order = [r["ingestion_batch_id"] for r in h.batches_with_rows.orderBy("landed_at", "ingestion_batch_id").collect()]
+    target = new_run_dir(spark, "document-state")
+    state = folding.fold_batches(spark, h.bronze, order, target)
+    return latest.conform_documents(state).select(*DOCUMENT_OUTPUT)
+
+
+# --- risk -------------------------------------------------------------------
+
+
+def geo_risk_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Countries with three or more reports issued within 30 days."""
+    return risk.geo_risk(risk.current_ncr_documents(History(spark, base_dir).documents))
+
+
+def compliance_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A 0-100 risk-adjusted compliance score per site with report history."""
+    h = History(spark, base_dir)
+    return risk.compliance_scores(lifecycle.site_status(h.events), h.as_of())
+
+
+def alternative_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to five ranked alternatives for registry sites with open reports."""
+    h = History(spark, base_dir)
+    return risk.alternative_suppliers(
+        lifecycle.site_status(h.events), h.matches, h.documents, h.events, h.inputs.site_profiles, h.as_of()
+    )
+
+
+def resolution_days_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 90th percentile of days to resolve, per country."""
+    h = History(spark, base_dir)
+    return risk.resolution_quantiles(h.events, h.documents)
+
+
+def approx_distinct_sites_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct sites per batch and country."""
+    return risk.approx_distinct_sites(History(spark, base_dir).bronze)
+
+
+# --- curation -----------------------------------------------------------------
+
+
+def match_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision and recall of name matching per threshold against reviews."""
+    h = History(spark, base_dir)
+    return curation.threshold_sweep(h.sites, h.registry, h.inputs.review_decisions)
+
+
+def related_site_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of sites linked by organisation, DUNS number or registry site."""
+    h = History(spark, base_dir)
+    return curation.site_clusters(spark, h.matches)
+
+
+def incremental_site_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches after a first run without the newest batch and a second run
+    that re-scores only new or changed sites."""
+    h = History(spark, base_dir)
+    newest = h.batches_with_rows.orderBy(F.col("landed_at").desc(), F.col("ingestion_batch_id").desc()).first()
+    earlier_bronze = h.bronze.where(F.col("ingestion_batch_id") != newest["ingestion_batch_id"])
+    target = new_run_dir(spark, "site-matches")
+    first = curation.incremental_matches(spark, latest.latest_sites(earlier_bronze), h.registry, None, target + "/v1")
+    second = curation.incremental_matches(spark, h.sites, h.registry, first, target + "/v2")
+    return second.select("oms_location_id", "registry_site_id", "match_confidence", "match_score")
