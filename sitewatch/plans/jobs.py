@@ -18,6 +18,7 @@ from sitewatch.operators import alerts, checks, clients, curation, folding, hist
 from sitewatch.plans.context import History
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
 from sitewatch.session import new_run_dir
+from sitewatch.sources import ingest, workbooks
 from sitewatch.sources.tables import table_path
 
 DOCUMENT_OUTPUT = (
@@ -413,3 +414,54 @@ def incremental_site_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     first = curation.incremental_matches(spark, latest.latest_sites(earlier_bronze), h.registry, None, target + "/v1")
     second = curation.incremental_matches(spark, h.sites, h.registry, first, target + "/v2")
     return second.select("oms_location_id", "registry_site_id", "match_confidence", "match_score")
+
+
+# --- workbooks ----------------------------------------------------------------
+
+
+def workbook_format_sniff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Format of each landed file from its leading bytes."""
+    return workbooks.sniff_formats(History(spark, base_dir).inputs.export_files)
+
+
+def workbook_cells_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of cell text of the first sheet of every zip workbook."""
+    files = History(spark, base_dir).inputs.export_files
+    return workbooks.sheet_cells(workbooks.decode_workbooks(files))
+
+
+def header_row_detect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header row of each workbook."""
+    files = History(spark, base_dir).inputs.export_files
+    return workbooks.header_rows(workbooks.sheet_cells(workbooks.decode_workbooks(files)))
+
+
+def header_conform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data rows of each complete workbook in canonical field order."""
+    files = History(spark, base_dir).inputs.export_files
+    rows = workbooks.conform_rows(workbooks.sheet_cells(workbooks.decode_workbooks(files)))
+    return rows.select("source_file", "row_no", *EXPORT_FIELDS)
+
+
+def header_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, unexpected and unreadable headers per file."""
+    files = History(spark, base_dir).inputs.export_files
+    return workbooks.drift_report(workbooks.decode_workbooks(files))
+
+
+def raw_ingest_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files loaded into a raw history (written partitioned by source
+    and batch, with a file error list), read back."""
+    h = History(spark, base_dir)
+    decoded = workbooks.decode_workbooks(h.inputs.export_files).checkpoint()
+    rows = ingest.ingest_files(h.inputs.export_files, h.batches, decoded)
+    target = new_run_dir(spark, "raw-ingest")
+    ingest.append_raw(rows, f"{target}/raw")
+    ingest.file_errors(decoded).write.mode("overwrite").parquet(f"{target}/file_errors")
+    return spark.read.schema(RAW_SCHEMA).parquet(f"{target}/raw").select(*RAW_COLUMNS)
+
+
+def per_source_ingest_config(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files ingested per source by each source's own configuration."""
+    h = History(spark, base_dir)
+    return ingest.ingest_with_configs(h.inputs.export_files, h.batches)
