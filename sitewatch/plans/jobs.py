@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sitewatch.functions.nulls import normalize_null_tokens
 from sitewatch.operators import alerts, checks, clients, curation, folding, history, latest, lifecycle, matching, raw, risk, validate, views
+from sitewatch.plans import pipeline
 from sitewatch.plans.context import History
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
 from sitewatch.session import new_run_dir
@@ -465,3 +466,29 @@ def per_source_ingest_config(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed files ingested per source by each source's own configuration."""
     h = History(spark, base_dir)
     return ingest.ingest_with_configs(h.inputs.export_files, h.batches)
+
+
+# --- whole chain --------------------------------------------------------------
+
+
+def quality_check_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 26 data checks over the published tables, without stopping."""
+    h = History(spark, base_dir)
+    rejected = validate.rejected_rows(h.classified)
+    tables = {
+        "raw": h.inputs.export_rows,
+        "bronze": h.bronze,
+        "rejected": rejected,
+        "sites": h.matches,
+        "documents": h.documents,
+        "registry": h.registry,
+        "compliance_view": views.compliance_view(h.registry, h.matches, h.documents),
+        "alerts": alerts.first_alerts(h.bronze),
+    }
+    return checks.quality_report(tables)
+
+
+def full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole chain over the history plus the landed exports, into a fresh
+    warehouse folder; row count per table."""
+    return pipeline.run_pipeline(spark, base_dir, new_run_dir(spark, "full-refresh"))
