@@ -20,6 +20,7 @@ from sitewatch.plans.context import History
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
 from sitewatch.session import new_run_dir
 from sitewatch.sources import ingest, workbooks
+from sitewatch.streaming import monitors
 from sitewatch.sources.tables import table_path
 
 DOCUMENT_OUTPUT = (
@@ -492,3 +493,32 @@ def full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole chain over the history plus the landed exports, into a fresh
     warehouse folder; row count per table."""
     return pipeline.run_pipeline(spark, base_dir, new_run_dir(spark, "full-refresh"))
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def validation_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running valid and rejected counts per batch from the raw stream."""
+    return monitors.validation_counts(spark, base_dir, new_run_dir(spark, "validation-counts"))
+
+
+def ncr_first_seen_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First sighting of each non-compliance report from the raw stream."""
+    return monitors.ncr_first_seen(spark, base_dir, new_run_dir(spark, "ncr-first-seen"))
+
+
+def document_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current document table maintained by upserts from the raw stream."""
+    out = monitors.document_state(spark, base_dir, new_run_dir(spark, "document-state-stream"))
+    return out.select(*DOCUMENT_OUTPUT)
+
+
+def geo_risk_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Geo-risk signals maintained as reports stream in."""
+    return monitors.geo_risk_stream(spark, base_dir, new_run_dir(spark, "geo-risk-stream"))
+
+
+def landing_stream_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole chain run once per landed export; the resulting alerts."""
+    return monitors.landing_monitor(spark, base_dir, new_run_dir(spark, "landing-monitor"))
