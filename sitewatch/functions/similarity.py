@@ -232,15 +232,23 @@ def weighted_ratio(a: str | None, b: str | None, cutoff: float = 0.0) -> float:
 
 
 def score_pairs(left: pd.Series, right: pd.Series, cutoff: float = 0.0) -> pd.Series:
-    """``weighted_ratio`` over aligned Series, rounded to six places."""
-    cache: dict[tuple[str, str], float] = {}
+    """``weighted_ratio`` over aligned Series, rounded to six places.  With a
+    cut-off, pairs whose cheap bound is below it skip the exact score (their
+    value is then the bound, still below the cut-off)."""
+    scores: dict[tuple[str, str], float] = {}
+    features = _FeatureCache()
     out = []
     for a, b in zip(left.tolist(), right.tolist()):
         key = (a, b)
-        s = cache.get(key)
+        s = scores.get(key)
         if s is None:
-            s = round(weighted_ratio(a, b, cutoff), 6)
-            cache[key] = s
+            if cutoff > 0.0 and a and b:
+                bound = score_bound(features[a], features[b])
+                if bound < cutoff - 1e-6:
+                    s = bound
+            if s is None:
+                s = round(weighted_ratio(a, b, cutoff), 6)
+            scores[key] = s
         out.append(s)
     return pd.Series(out, dtype="float64")
 
@@ -258,3 +266,139 @@ def name_score(left: Column, right: Column, cutoff: float = 0.0) -> Column:
     """Column of ``weighted_ratio(left, right)`` rounded to six places, exact
     for scores at or above ``cutoff``."""
     return _make_udf(float(cutoff))(left, right)
+
+
+def score_pairs_at_least(left: pd.Series, right: pd.Series, cutoffs: pd.Series) -> pd.Series:
+    """Like ``score_pairs`` with a cut-off per pair."""
+    features = _FeatureCache()
+    out = []
+    for a, b, c in zip(left.tolist(), right.tolist(), cutoffs.tolist()):
+        c = float(c) if c is not None and c == c else 0.0
+        if c > 0.0 and a and b:
+            bound = score_bound(features[a], features[b])
+            if bound < c - 1e-6:
+                out.append(bound)
+                continue
+        out.append(round(weighted_ratio(a, b, max(c, 0.0)), 6))
+    return pd.Series(out, dtype="float64")
+
+
+def name_score_at_least(left: Column, right: Column, cutoff: Column) -> Column:
+    """Column of the name score, exact where it reaches the per-row
+    ``cutoff``; below it, some value below the cut-off."""
+
+    def scorer(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
+        return score_pairs_at_least(a, b, c)
+
+    return F.pandas_udf(scorer, T.DoubleType()).asNondeterministic()(left, right, cutoff)
+
+
+# --- upper bounds from per-name features --------------------------------------
+#
+# LCS never exceeds the multiset overlap of the two strings' characters, and a
+# string derived from a name's tokens (sorted, or distinct and sorted) holds a
+# sub-multiset of the name's non-space characters plus its joining spaces.
+# Each component of the score is bounded that way, and token containment
+# (which scores 100) is tested exactly.  Features are computed once per name
+# and cached for the batch, so a pair costs a few small set operations.
+
+
+class NameFeatures:
+    """What the bound needs to know about one name."""
+
+    __slots__ = ("length", "chars", "chars_ns", "ntok", "len_sorted", "dtok", "len_distinct")
+
+    def __init__(self, name: str):
+        tokens = name.split()
+        distinct = sorted(set(tokens))
+        self.length = len(name)
+        self.chars = Counter(name)
+        self.chars_ns = Counter("".join(tokens))
+        self.ntok = len(tokens)
+        self.len_sorted = len(" ".join(tokens))
+        self.dtok = frozenset(distinct)
+        self.len_distinct = len(" ".join(distinct))
+
+
+def _multiset_overlap(ca: Counter, cb: Counter) -> int:
+    if len(ca) > len(cb):
+        ca, cb = cb, ca
+    total = 0
+    for ch, k in ca.items():
+        other = cb.get(ch)
+        if other:
+            total += k if k < other else other
+    return total
+
+
+def _ratio_ub(overlap: int, la: int, lb: int) -> float:
+    return 200.0 * min(overlap, la, lb) / (la + lb) if la + lb else 0.0
+
+
+def _partial_ub(overlap: int, la: int, lb: int) -> float:
+    n = min(la, lb)
+    ov = min(overlap, n)
+    return 200.0 * ov / (n + ov) if n and ov else 0.0
+
+
+def score_bound(fa: NameFeatures, fb: NameFeatures) -> float:
+    """An upper bound of ``weighted_ratio`` of the two names."""
+    la, lb = fa.length, fb.length
+    lo, hi = min(la, lb), max(la, lb)
+    if lo == 0:
+        return 0.0
+    ov = _multiset_overlap(fa.chars, fb.chars)
+    ov_ns = _multiset_overlap(fa.chars_ns, fb.chars_ns)
+    ratio_ub = _ratio_ub(ov, la, lb)
+    sort_ov = ov_ns + max(min(fa.ntok, fb.ntok) - 1, 0)
+    inter = fa.dtok & fb.dtok
+    if hi < LENGTH_RATIO_PARTIAL * lo:
+        tsort_ub = _ratio_ub(sort_ov, fa.len_sorted, fb.len_sorted)
+        rest_a, rest_b = fa.dtok - inter, fb.dtok - inter
+        if inter and (not rest_a or not rest_b):
+            tset_ub = 100.0
+        else:
+            li = len(" ".join(inter))
+            lia = len(" ".join(inter | rest_a))
+            lib = len(" ".join(inter | rest_b))
+            r_ia = 200.0 * li / (li + lia) if li else 0.0
+            r_ib = 200.0 * li / (li + lib) if li else 0.0
+            spaces = max(min(len(inter) + len(rest_a), len(inter) + len(rest_b)) - 1, 0)
+            tset_ub = max(r_ia, r_ib, _ratio_ub(ov_ns + spaces, lia, lib))
+        return max(ratio_ub, 0.95 * tsort_ub, 0.95 * tset_ub) + 1e-6
+    scale = 0.9 if hi <= LENGTH_RATIO_LONG * lo else 0.6
+    partial_ub = _partial_ub(ov, la, lb)
+    if inter:
+        ptok_ub = 100.0
+    else:
+        distinct_ov = ov_ns + max(min(len(fa.dtok), len(fb.dtok)) - 1, 0)
+        ptok_ub = max(
+            _partial_ub(sort_ov, fa.len_sorted, fb.len_sorted),
+            _partial_ub(distinct_ov, fa.len_distinct, fb.len_distinct),
+        )
+    return max(ratio_ub, scale * partial_ub, 0.95 * scale * ptok_ub) + 1e-6
+
+
+class _FeatureCache(dict):
+    def __missing__(self, name: str) -> NameFeatures:
+        value = NameFeatures(name)
+        self[name] = value
+        return value
+
+
+def bound_pairs(left: pd.Series, right: pd.Series) -> pd.Series:
+    """``score_bound`` over aligned Series (0 for a missing name)."""
+    cache = _FeatureCache()
+    out = [
+        score_bound(cache[a], cache[b]) if a and b else 0.0 for a, b in zip(left.tolist(), right.tolist())
+    ]
+    return pd.Series(out, dtype="float64")
+
+
+def name_bound(left: Column, right: Column) -> Column:
+    """Column of an upper bound of the name score, from cheap features."""
+
+    def bounder(a: pd.Series, b: pd.Series) -> pd.Series:
+        return bound_pairs(a, b)
+
+    return F.pandas_udf(bounder, T.DoubleType()).asNondeterministic()(left, right)

@@ -7,7 +7,8 @@ sites still unlinked, and leaves the rest unmatched.
 Name similarity is a blocked similarity join.  Both sides are first reduced
 to distinct ``(country, name)`` so every name pair is scored once however many
 sites share it; pairs whose length ratio rules out the cut-off are dropped in
-the JVM; the rest go to the Arrow-batched scorer.  A country is a skewed block
+the JVM; the rest go to the Arrow-batched scorer, which checks a cheap upper
+bound of each pair's score before computing the exact one.  A country is a skewed block
 (one country can hold a large share of all names and the pair count grows with
 the square of it), so the site side is salted by a hash of the name and the
 registry side is replicated once per salt: each (country, salt) block is then
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sitewatch.functions.similarity import LENGTH_RATIO_LONG, name_score
+from sitewatch.functions.similarity import LENGTH_RATIO_LONG, name_bound, name_score, name_score_at_least
+from sitewatch.session import checkpoint_root
 
 MATCH_THRESHOLD = 85.0
 DEFAULT_SALTS = 16
@@ -82,6 +84,12 @@ def name_pairs(
     """
     left = site_names.select("country", "site_name").distinct()
     left = left.withColumn("salt", F.pmod(F.xxhash64("site_name"), F.lit(salts)))
+    # The names are small but the pairs they produce are many: spread the
+    # names over the configured number of partitions first, so the scoring
+    # that follows a (size-checked) broadcast join runs in that many tasks
+    # instead of the one or two that the names alone would fill.
+    parts = int(site_names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.repartition(parts, "country", "salt", "site_name")
     right = registry_names.select("country", "canonical_name").distinct()
     right = right.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     pairs = left.join(right, ["country", "salt"]).drop("salt")
@@ -100,7 +108,11 @@ def name_similarity(
 ) -> DataFrame:
     """Every same-country pair of an exactly-unmatched site and a registry
     site scoring at least ``threshold``: ``oms_location_id``,
-    ``registry_site_id``, ``score`` (rounded to six places)."""
+    ``registry_site_id``, ``score`` (rounded to six places).
+
+    The scorer first checks a cheap upper bound of each pair's score and
+    computes the exact score only when the bound reaches the threshold; the
+    bound never underestimates, so no passing pair is lost."""
     open_sites = scorable_sites(sites.join(exact.select("oms_location_id"), "oms_location_id", "left_anti"))
     reg = scorable_registry(registry)
     # Above a length ratio of 8 no score exceeds 60, so such pairs cannot pass
@@ -202,40 +214,88 @@ def apply_decisions(matches: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs_for_review(sites: DataFrame, registry: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """All same-country (site, registry site) pairs for sites matched by name
-    or not at all, with the full name score and the address score."""
+def _spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Spread rows about to be scored in Python over the configured number of
+    partitions (an explicit count, which adaptive execution keeps)."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *cols)
+
+
+def exact_name_scores(pairs: DataFrame, floor: str | None = None) -> DataFrame:
+    """Name scores of the distinct (site_name, canonical_name) pairs in
+    ``pairs``, each pair scored once; exact where at least the pair's
+    ``floor`` column (its smallest value over the pair's rows) when given."""
+    if floor is None:
+        distinct = _spread(pairs.select("site_name", "canonical_name").distinct(), "site_name", "canonical_name")
+        return distinct.withColumn("name_score", name_score(F.col("site_name"), F.col("canonical_name")))
+    # The smallest floor among a pair's rows keeps the score exact for every
+    # site that needs it.
+    distinct = pairs.groupBy("site_name", "canonical_name").agg(F.min(floor).alias("cut"))
+    distinct = _spread(distinct, "site_name", "canonical_name")
+    scored = distinct.withColumn(
+        "name_score", name_score_at_least(F.col("site_name"), F.col("canonical_name"), F.col("cut"))
+    )
+    return scored.drop("cut")
+
+
+def review_queue(sites: DataFrame, registry: DataFrame, k: int = 5, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Sites matched by name or not at all, each with its ``k`` best
+    same-country registry candidates by name score, then address score, then
+    registry id.
+
+    Exact without scoring every candidate in Python: per site, the ``k``
+    candidates with the highest score bound are scored first; the lowest of
+    those ``k`` scores is a floor that the true ``k``-th best score cannot be
+    under, so only candidates whose bound reaches the floor are scored next.
+    The address score only breaks ties among candidates tied with or above
+    the ``k``-th best name score, so it is computed for those alone.  The
+    bound is computed in the scorer's Python worker from per-name features,
+    a few set operations per pair."""
     queued = sites.where(F.col("match_confidence").isin("fuzzy", "unmatched"))
     open_sites = queued.where(_non_empty("country") & _non_empty("site_name")).select(
         "oms_location_id", "country", "site_name", "address_1", "match_confidence"
     )
     reg = scorable_registry(registry)
     pairs = name_pairs(open_sites, reg, salts)
-    names = pairs.withColumn("name_score", name_score(F.col("site_name"), F.col("canonical_name")))
-    with_sites = names.join(open_sites, ["country", "site_name"])
-    return with_sites.join(reg, ["country", "canonical_name"])
-
-
-def review_queue(sites: DataFrame, registry: DataFrame, k: int = 5, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Sites matched by name or not at all, each with its ``k`` best
-    same-country registry candidates by name score, then address score.
+    pairs = pairs.withColumn("bound", name_bound(F.col("site_name"), F.col("canonical_name")))
+    # The candidate set is read three times below; it is written once to the
+    # shared checkpoint folder so the bounds are computed once.
+    checkpoint_root(sites.sparkSession)
+    cands = pairs.join(open_sites, ["country", "site_name"]).join(reg, ["country", "canonical_name"]).checkpoint()
+
+    by_bound = Window.partitionBy("oms_location_id").orderBy(F.col("bound").desc(), F.col("registry_site_id").asc())
+    cands = cands.withColumn("bound_rank", F.row_number().over(by_bound))
+    first = cands.where(F.col("bound_rank") <= k)
+    first_scored = first.join(exact_name_scores(first), ["site_name", "canonical_name"])
+    floors = first_scored.groupBy("oms_location_id").agg(
+        F.when(F.count(F.lit(1)) >= k, F.min("name_score")).otherwise(F.lit(-1.0)).alias("floor")
+    )
+    rest = cands.where(F.col("bound_rank") > k).join(floors, "oms_location_id").where(F.col("bound") >= F.col("floor"))
+    rest_scored = rest.join(exact_name_scores(rest, "floor"), ["site_name", "canonical_name"]).drop("floor")
+    scored = first_scored.unionByName(rest_scored)
 
-    The address score only matters among candidates tied with or above the
-    ``k``-th best name score, so it is computed for those alone."""
-    cands = candidate_pairs_for_review(sites, registry, salts)
     by_name = Window.partitionBy("oms_location_id").orderBy(F.col("name_score").desc())
-    cands = cands.withColumn("name_rank", F.rank().over(by_name))
-    kth = cands.where(F.col("name_rank") <= k).groupBy("oms_location_id").agg(F.min("name_score").alias("kth_score"))
-    contenders = cands.join(kth, "oms_location_id").where(F.col("name_score") >= F.col("kth_score"))
+    scored = scored.withColumn("name_rank", F.rank().over(by_name))
+    kth = scored.where(F.col("name_rank") <= k).groupBy("oms_location_id").agg(F.min("name_score").alias("kth_score"))
+    contenders = scored.join(kth, "oms_location_id").where(F.col("name_score") >= F.col("kth_score"))
     addr_ok = _non_empty("address_1") & _non_empty("canonical_address")
-    scored = contenders.withColumn(
-        "address_score",
-        F.when(addr_ok, name_score(F.coalesce("address_1", F.lit("")), F.coalesce("canonical_address", F.lit("")))),
+    addresses = contenders.where(addr_ok).select(
+        F.coalesce("address_1", F.lit("")).alias("site_name"),
+        F.coalesce("canonical_address", F.lit("")).alias("canonical_name"),
+    )
+    address_scores = exact_name_scores(addresses).select(
+        F.col("site_name").alias("a1"), F.col("canonical_name").alias("ca"), F.col("name_score").alias("addr")
     )
+    with_addr = contenders.join(
+        address_scores,
+        (F.coalesce(F.col("address_1"), F.lit("")) == F.col("a1"))
+        & (F.coalesce(F.col("canonical_address"), F.lit("")) == F.col("ca")),
+        "left",
+    ).withColumn("address_score", F.when(addr_ok, F.col("addr")))
     order = Window.partitionBy("oms_location_id").orderBy(
         F.col("name_score").desc(), F.col("address_score").desc_nulls_last(), F.col("registry_site_id").asc()
     )
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = with_addr.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(
         "oms_location_id",
         F.col("rank").cast("int").alias("rank"),

@@ -14,6 +14,7 @@ def spark():
         shuffle_partitions=8,
         extra_conf={
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "8g",
             "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="sitewatch-tests-warehouse-"),
         },
     )

@@ -102,3 +102,21 @@ def test_long_names_over_one_word():
     a = "Z" * 70 + " Pharma"
     b = "Z" * 69 + "Y Pharma GmbH"
     assert abs(S.weighted_ratio(a, b) - wratio_naive(a, b)) < 1e-9
+
+
+@settings(max_examples=400, deadline=None)
+@given(names, names)
+def test_bound_never_underestimates(a, b):
+    if a and b:
+        assert S.score_bound(S.NameFeatures(a), S.NameFeatures(b)) >= S.weighted_ratio(a, b) - 1e-9
+
+
+def test_per_row_cutoff_is_exact_above_it():
+    import pandas as pd
+
+    left = pd.Series(["Acme GmbH", "Boreal Nordic Manufacturing", "x"])
+    right = pd.Series(["Rhein Arzneimittel GmbH", "Boreal Nordic Manufacturing AB", "y"])
+    out = S.score_pairs_at_least(left, right, pd.Series([80.0, 99.0, 50.0])).tolist()
+    assert out[0] == 85.5
+    assert out[1] < 99.0
+    assert out[2] < 50.0
