@@ -92,18 +92,21 @@ def _overlap(a: str, b: str) -> int:
     return sum(min(k, cb[ch]) for ch, k in ca.items() if ch in cb)
 
 
-def partial_ratio(a: str, b: str) -> float:
-    """Best ``ratio`` of the shorter string against windows of the longer."""
+def partial_ratio(a: str, b: str, floor: float = 0.0) -> float:
+    """Best ``ratio`` of the shorter string against windows of the longer.
+
+    With ``floor``, the result is exact when above it; windows that cannot
+    beat the best value so far (or the floor) are skipped."""
     if not a or not b:
         return 0.0
     if len(a) == len(b):
-        return max(_partial(a, b), _partial(b, a))
+        return max(_partial(a, b, floor), _partial(b, a, floor))
     if len(a) > len(b):
         a, b = b, a
-    return _partial(a, b)
+    return _partial(a, b, floor)
 
 
-def _partial(short: str, long: str) -> float:
+def _partial(short: str, long: str, floor: float = 0.0) -> float:
     n, m = len(short), len(long)
     masks = _masks(short)
     full = (1 << n) - 1
@@ -133,10 +136,32 @@ def _partial(short: str, long: str) -> float:
             best = score
     if best >= 100.0:
         return 100.0
-    # Full-length windows.
+    # Full-length windows.  The window's character overlap with the shorter
+    # string, kept up to date as the window slides, bounds its LCS; a window
+    # whose bound cannot beat the best so far (or the floor) is skipped.
+    need = dict(Counter(short))
+    have: dict[str, int] = {}
+    overlap = 0
+    for ch in long[:n]:
+        c = have.get(ch, 0)
+        if c < need.get(ch, 0):
+            overlap += 1
+        have[ch] = c + 1
     for start in range(0, m - n + 1):
-        l_w = _lcs_with(masks, n, long[start : start + n])
-        score = 100.0 * l_w / n
+        if start:
+            out_ch, in_ch = long[start - 1], long[start + n - 1]
+            c = have[out_ch]
+            if c <= need.get(out_ch, 0):
+                overlap -= 1
+            have[out_ch] = c - 1
+            c = have.get(in_ch, 0)
+            if c < need.get(in_ch, 0):
+                overlap += 1
+            have[in_ch] = c + 1
+        bound = 100.0 * overlap / n
+        if bound <= best or bound <= floor:
+            continue
+        score = 100.0 * _lcs_with(masks, n, long[start : start + n]) / n
         if score > best:
             best = score
             if best >= 100.0:
@@ -210,7 +235,7 @@ def weighted_ratio(a: str | None, b: str | None, cutoff: float = 0.0) -> float:
         best = max(best, 100.0 * token_scale)
         # partial only matters when it can beat what is already known.
         if scale * _partial_bound(a, b) > best:
-            best = max(best, scale * partial_ratio(a, b))
+            best = max(best, scale * partial_ratio(a, b, best / scale))
         return best
     ta, tb = _tokens(a), _tokens(b)
     sorted_a, sorted_b = " ".join(sorted(ta)), " ".join(sorted(tb))
@@ -223,11 +248,11 @@ def weighted_ratio(a: str | None, b: str | None, cutoff: float = 0.0) -> float:
     if cutoff > 0.0 and max(base, direct_bound, sorted_bound, distinct_bound) < cutoff - 1e-6:
         return max(base, direct_bound, sorted_bound, distinct_bound)
     if direct_bound > best:
-        best = max(best, scale * partial_ratio(a, b))
+        best = max(best, scale * partial_ratio(a, b, best / scale))
     if sorted_bound > best:
-        best = max(best, token_scale * partial_ratio(sorted_a, sorted_b))
+        best = max(best, token_scale * partial_ratio(sorted_a, sorted_b, best / token_scale))
     if distinct_bound > best:
-        best = max(best, token_scale * partial_ratio(distinct_a, distinct_b))
+        best = max(best, token_scale * partial_ratio(distinct_a, distinct_b, best / token_scale))
     return best
 
 

@@ -14,7 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.functions.nulls import normalize_null_tokens
-from sitewatch.operators import alerts, checks, clients, curation, folding, history, latest, lifecycle, matching, raw, risk, validate, views
+from sitewatch.operators import (
+    alerts,
+    checks,
+    clients,
+    curation,
+    folding,
+    history,
+    latest,
+    lifecycle,
+    matching,
+    raw,
+    risk,
+    stability,
+    validate,
+    views,
+)
 from sitewatch.plans import pipeline
 from sitewatch.plans.context import History
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
@@ -522,3 +537,36 @@ def geo_risk_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_stream_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole chain run once per landed export; the resulting alerts."""
     return monitors.landing_monitor(spark, base_dir, new_run_dir(spark, "landing-monitor"))
+
+
+# --- stability ----------------------------------------------------------------
+
+
+def stability_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point-in-time features and six-month labels per site and cut date."""
+    h = History(spark, base_dir)
+    cuts = stability.cut_times(h.batches_with_rows)
+    return stability.stability_features(h.bronze, h.events, cuts)
+
+
+def stability_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of a report within six months per site.
+
+    The classifier is trained on cuts before the last eligible one and its
+    area under the ROC curve on that last cut is written beside the fitted
+    model; the final model, trained on every cut, scores all sites as of the
+    newest landing."""
+    h = History(spark, base_dir)
+    cuts = stability.cut_times(h.batches_with_rows)
+    target = new_run_dir(spark, "stability-model")
+    features = stability.stability_features(h.bronze, h.events, cuts).checkpoint()
+    if len(cuts) >= 2:
+        holdout_model = stability.train(features.where(F.col("cut_at") < F.lit(cuts[-1]).cast("timestamp")))
+        auc = stability.holdout_auc(holdout_model, features.where(F.col("cut_at") == F.lit(cuts[-1]).cast("timestamp")))
+        spark.createDataFrame([(cuts[-1], auc)], "cut_at timestamp, holdout_auc double").write.mode("overwrite").parquet(
+            f"{target}/holdout"
+        )
+    model = stability.train(features)
+    model.write().overwrite().save(f"{target}/model")
+    current = stability.stability_features(h.bronze, h.events, [h.as_of()], with_label=False)
+    return stability.score(model, current)
