@@ -33,8 +33,8 @@ from sitewatch.operators import (
 from sitewatch.plans import pipeline
 from sitewatch.plans.context import History
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
-from sitewatch.session import new_run_dir
-from sitewatch.sources import ingest, workbooks
+from sitewatch.session import checkpoint_root, new_run_dir
+from sitewatch.sources import ingest, storage, workbooks
 from sitewatch.streaming import monitors
 from sitewatch.sources.tables import table_path
 
@@ -66,8 +66,18 @@ def null_token_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bronze_validate_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw row with its verdict, reasons and typed dates."""
-    return validate.validation_result(History(spark, base_dir).classified)
+    """Every raw row with its verdict, reasons and typed dates.  Valid rows
+    are written to bronze and the rest to the quarantine, both partitioned by
+    source and batch (a replayed batch replaces its partitions)."""
+    h = History(spark, base_dir)
+    checkpoint_root(spark)
+    classified = h.classified.checkpoint()
+    target = new_run_dir(spark, "bronze-load")
+    storage.overwrite_partitions(
+        validate.bronze_rows(classified).drop("batch_seq"), f"{target}/bronze", "source", "ingestion_batch_id"
+    )
+    storage.overwrite_partitions(validate.rejected_rows(classified), f"{target}/rejected", "source", "ingestion_batch_id")
+    return validate.validation_result(classified)
 
 
 def rejection_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,13 +145,15 @@ def batch_rows_scan(spark: SparkSession, base_dir: str, batch_id: str | None = N
 
 
 def latest_sites_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest version of every site over all bronze history."""
-    return History(spark, base_dir).sites
+    """Latest version of every site over all bronze history; the site table
+    is overwritten as a whole."""
+    return storage.overwrite(History(spark, base_dir).sites, new_run_dir(spark, "sites"))
 
 
 def latest_documents_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest version of every register document over all bronze history."""
-    return History(spark, base_dir).documents
+    """Latest version of every register document over all bronze history; the
+    document table is overwritten as a whole."""
+    return storage.overwrite(History(spark, base_dir).documents, new_run_dir(spark, "documents"))
 
 
 def multi_source_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,10 +199,14 @@ def site_best_candidate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def site_match_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every current site with its registry match."""
-    return History(spark, base_dir).matches.select(
-        "oms_location_id", "site_name", "country", "registry_site_id", "match_confidence", "match_score"
-    )
+    """Every current site with its registry match; the site table is replaced
+    by the matched rows (no earlier match survives) and the match counts are
+    written beside it."""
+    h = History(spark, base_dir)
+    target = new_run_dir(spark, "site-matches")
+    sites = storage.overwrite(h.matches, f"{target}/sites")
+    storage.overwrite(matching.match_summary(sites), f"{target}/match_counts")
+    return sites.select("oms_location_id", "site_name", "country", "registry_site_id", "match_confidence", "match_score")
 
 
 def match_summary_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,18 +221,22 @@ def match_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_review_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matches overridden by the latest review decision per site."""
+    """Matches overridden by the latest review decision per site, written as
+    a new version of the site matches."""
     h = History(spark, base_dir)
-    return matching.apply_decisions(h.matches, h.inputs.review_decisions)
+    overridden = matching.apply_decisions(h.matches, h.inputs.review_decisions)
+    return storage.overwrite(overridden, new_run_dir(spark, "reviewed-matches"))
 
 
 # --- views ------------------------------------------------------------------
 
 
 def compliance_view_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every registry site with the current documents of its matched sites."""
+    """Every registry site with the current documents of its matched sites;
+    the view table is overwritten."""
     h = History(spark, base_dir)
-    return views.compliance_view(h.registry, h.matches, h.documents)
+    view = views.compliance_view(h.registry, h.matches, h.documents)
+    return storage.overwrite(view, new_run_dir(spark, "compliance-view"))
 
 
 def compliance_view_accepted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,14 +261,22 @@ def registry_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ncr_alerts_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One alert per non-compliance report, raised when it first appears."""
-    return alerts.first_alerts(History(spark, base_dir).bronze).select(*alerts.ALERT_COLUMNS)
+    """One alert per non-compliance report, raised when it first appears;
+    new alerts are appended to the alerts table partitioned by detecting
+    batch, and a replay adds nothing."""
+    candidates = alerts.first_alerts(History(spark, base_dir).bronze).select(*alerts.ALERT_COLUMNS)
+    table = storage.append_new(
+        candidates, new_run_dir(spark, "alerts"), ["source_document_id"], ["detected_in_batch_id"]
+    )
+    return table.select(*alerts.ALERT_COLUMNS)
 
 
 def alert_status_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts with notification status and time from the delivery log."""
+    """Alerts with notification status and time from the delivery log,
+    written as a new version of the alerts table."""
     h = History(spark, base_dir)
-    return alerts.alert_status(alerts.first_alerts(h.bronze), h.inputs.delivery_log)
+    status = alerts.alert_status(alerts.first_alerts(h.bronze), h.inputs.delivery_log)
+    return storage.overwrite(status, new_run_dir(spark, "alert-status"))
 
 
 def delivery_retry_queue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,8 +301,13 @@ def batch_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ncr_lifecycle_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The log of non-compliance detections and resolutions."""
-    return History(spark, base_dir).events.select(*lifecycle.EVENT_COLUMNS)
+    """The log of non-compliance detections and resolutions; only events not
+    yet logged are appended, so a replay adds nothing."""
+    events = History(spark, base_dir).events.select(*lifecycle.EVENT_COLUMNS)
+    table = storage.append_new(
+        events, new_run_dir(spark, "ncr-events"), ["source_document_id", "detected_in_batch_id", "event_type"]
+    )
+    return table.select(*lifecycle.EVENT_COLUMNS)
 
 
 def ncr_reissue_flag(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,14 +316,21 @@ def ncr_reissue_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ncr_site_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each site's current compliance picture."""
-    return lifecycle.site_status(History(spark, base_dir).events)
+    """Each site's current compliance picture; the status table is
+    overwritten."""
+    status = lifecycle.site_status(History(spark, base_dir).events)
+    return storage.overwrite(status, new_run_dir(spark, "ncr-status"))
 
 
 def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Notifications per event: internal team first, then subscribed clients."""
-    h = History(spark, base_dir)
-    return clients.notification_outbox(h.events, h.inputs.subscriptions)
+    """Notifications per event: internal team first, then subscribed clients;
+    rows already queued are never queued again."""
+    h = History(spark, base_dir)
+    rows = clients.notification_outbox(h.events, h.inputs.subscriptions)
+    # The id hashes the whole key (recipient included, which is NULL for the
+    # internal team), so it identifies a queued row even where the key has a
+    # NULL that an equality test would not match.
+    return storage.append_new(rows, new_run_dir(spark, "outbox"), ["notification_id"]).select(*rows.columns)
 
 
 def supply_chain_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
