@@ -34,6 +34,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -260,19 +261,82 @@ def score_pairs(left: pd.Series, right: pd.Series, cutoff: float = 0.0) -> pd.Se
     """``weighted_ratio`` over aligned Series, rounded to six places.  With a
     cut-off, pairs whose cheap bound is below it skip the exact score (their
     value is then the bound, still below the cut-off)."""
+    a_list, b_list = left.tolist(), right.tolist()
+    if cutoff > 0.0:
+        overlaps = _batch_overlaps(a_list, b_list)
+        cutoffs = [cutoff] * len(a_list)
+        return _score_with_cutoffs(a_list, b_list, cutoffs, overlaps)
     scores: dict[tuple[str, str], float] = {}
-    features = _FeatureCache()
     out = []
-    for a, b in zip(left.tolist(), right.tolist()):
+    for a, b in zip(a_list, b_list):
         key = (a, b)
         s = scores.get(key)
         if s is None:
-            if cutoff > 0.0 and a and b:
-                bound = score_bound(features[a], features[b])
-                if bound < cutoff - 1e-6:
+            s = round(weighted_ratio(a, b), 6)
+            scores[key] = s
+        out.append(s)
+    return pd.Series(out, dtype="float64")
+
+
+# Characters are counted in this many buckets (code point modulo the count);
+# merging characters can only raise a multiset overlap, so bucketed overlaps
+# remain upper bounds of the true ones.
+_BUCKETS = 256
+
+
+def _bucket_counts(texts: list[str]) -> np.ndarray:
+    counts = np.zeros((len(texts), _BUCKETS), dtype=np.int16)
+    for row, text in enumerate(texts):
+        if text:
+            codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32) % _BUCKETS
+            counts[row] = np.bincount(codes, minlength=_BUCKETS)
+    return counts
+
+
+def _batch_overlaps(a_list: list, b_list: list) -> tuple[np.ndarray, np.ndarray]:
+    """Upper bounds of the character overlap (all characters, and non-space
+    characters) of every pair of the batch, computed with array operations
+    over per-name bucket counts."""
+    codes_a, uniq_a = pd.factorize(pd.Series(a_list, dtype="object").fillna(""))
+    codes_b, uniq_b = pd.factorize(pd.Series(b_list, dtype="object").fillna(""))
+    names_a, names_b = list(uniq_a), list(uniq_b)
+    chars_a, chars_b = _bucket_counts(names_a), _bucket_counts(names_b)
+    ns_a = _bucket_counts(["".join(t.split()) for t in names_a])
+    ns_b = _bucket_counts(["".join(t.split()) for t in names_b])
+    ov = np.zeros(len(a_list), dtype=np.int64)
+    ov_ns = np.zeros(len(a_list), dtype=np.int64)
+    # One left name meets many right names: compare it with all of them at once.
+    order = np.argsort(codes_a, kind="stable")
+    bounds = np.flatnonzero(np.diff(codes_a[order])) + 1
+    for group in np.split(order, bounds):
+        if len(group) == 0:
+            continue
+        left = codes_a[group[0]]
+        right = codes_b[group]
+        ov[group] = np.minimum(chars_a[left], chars_b[right]).sum(axis=1)
+        ov_ns[group] = np.minimum(ns_a[left], ns_b[right]).sum(axis=1)
+    return ov, ov_ns
+
+
+def _score_with_cutoffs(a_list, b_list, cutoffs, overlaps=None) -> pd.Series:
+    features = _FeatureCache()
+    scores: dict[tuple[str, str, float], float] = {}
+    out = []
+    ov, ov_ns = overlaps if overlaps is not None else (None, None)
+    for i, (a, b, c) in enumerate(zip(a_list, b_list, cutoffs)):
+        c = float(c) if c is not None and c == c else 0.0
+        key = (a, b, c)
+        s = scores.get(key)
+        if s is None:
+            if c > 0.0 and a and b:
+                if ov is not None:
+                    bound = score_bound(features[a], features[b], int(ov[i]), int(ov_ns[i]))
+                else:
+                    bound = score_bound(features[a], features[b])
+                if bound < c - 1e-6:
                     s = bound
             if s is None:
-                s = round(weighted_ratio(a, b, cutoff), 6)
+                s = round(weighted_ratio(a, b, max(c, 0.0)), 6)
             scores[key] = s
         out.append(s)
     return pd.Series(out, dtype="float64")
@@ -295,17 +359,8 @@ def name_score(left: Column, right: Column, cutoff: float = 0.0) -> Column:
 
 def score_pairs_at_least(left: pd.Series, right: pd.Series, cutoffs: pd.Series) -> pd.Series:
     """Like ``score_pairs`` with a cut-off per pair."""
-    features = _FeatureCache()
-    out = []
-    for a, b, c in zip(left.tolist(), right.tolist(), cutoffs.tolist()):
-        c = float(c) if c is not None and c == c else 0.0
-        if c > 0.0 and a and b:
-            bound = score_bound(features[a], features[b])
-            if bound < c - 1e-6:
-                out.append(bound)
-                continue
-        out.append(round(weighted_ratio(a, b, max(c, 0.0)), 6))
-    return pd.Series(out, dtype="float64")
+    a_list, b_list = left.tolist(), right.tolist()
+    return _score_with_cutoffs(a_list, b_list, cutoffs.tolist(), _batch_overlaps(a_list, b_list))
 
 
 def name_score_at_least(left: Column, right: Column, cutoff: Column) -> Column:
@@ -331,18 +386,30 @@ def name_score_at_least(left: Column, right: Column, cutoff: Column) -> Column:
 class NameFeatures:
     """What the bound needs to know about one name."""
 
-    __slots__ = ("length", "chars", "chars_ns", "ntok", "len_sorted", "dtok", "len_distinct")
+    __slots__ = ("name", "length", "_chars", "_chars_ns", "ntok", "len_sorted", "dtok", "len_distinct")
 
     def __init__(self, name: str):
         tokens = name.split()
-        distinct = sorted(set(tokens))
+        self.name = name
         self.length = len(name)
-        self.chars = Counter(name)
-        self.chars_ns = Counter("".join(tokens))
+        self._chars = None
+        self._chars_ns = None
         self.ntok = len(tokens)
-        self.len_sorted = len(" ".join(tokens))
-        self.dtok = frozenset(distinct)
-        self.len_distinct = len(" ".join(distinct))
+        self.len_sorted = sum(map(len, tokens)) + max(len(tokens) - 1, 0)
+        self.dtok = frozenset(tokens)
+        self.len_distinct = sum(map(len, self.dtok)) + max(len(self.dtok) - 1, 0)
+
+    @property
+    def chars(self) -> Counter:
+        if self._chars is None:
+            self._chars = Counter(self.name)
+        return self._chars
+
+    @property
+    def chars_ns(self) -> Counter:
+        if self._chars_ns is None:
+            self._chars_ns = Counter("".join(self.name.split()))
+        return self._chars_ns
 
 
 def _multiset_overlap(ca: Counter, cb: Counter) -> int:
@@ -366,14 +433,18 @@ def _partial_ub(overlap: int, la: int, lb: int) -> float:
     return 200.0 * ov / (n + ov) if n and ov else 0.0
 
 
-def score_bound(fa: NameFeatures, fb: NameFeatures) -> float:
-    """An upper bound of ``weighted_ratio`` of the two names."""
+def score_bound(fa: NameFeatures, fb: NameFeatures, ov: int | None = None, ov_ns: int | None = None) -> float:
+    """An upper bound of ``weighted_ratio`` of the two names.  ``ov`` and
+    ``ov_ns`` may be given as upper bounds of the character overlap of the
+    names and of their non-space characters."""
     la, lb = fa.length, fb.length
     lo, hi = min(la, lb), max(la, lb)
     if lo == 0:
         return 0.0
-    ov = _multiset_overlap(fa.chars, fb.chars)
-    ov_ns = _multiset_overlap(fa.chars_ns, fb.chars_ns)
+    if ov is None:
+        ov = _multiset_overlap(fa.chars, fb.chars)
+    if ov_ns is None:
+        ov_ns = _multiset_overlap(fa.chars_ns, fb.chars_ns)
     ratio_ub = _ratio_ub(ov, la, lb)
     sort_ov = ov_ns + max(min(fa.ntok, fb.ntok) - 1, 0)
     inter = fa.dtok & fb.dtok
@@ -383,9 +454,10 @@ def score_bound(fa: NameFeatures, fb: NameFeatures) -> float:
         if inter and (not rest_a or not rest_b):
             tset_ub = 100.0
         else:
-            li = len(" ".join(inter))
-            lia = len(" ".join(inter | rest_a))
-            lib = len(" ".join(inter | rest_b))
+            # I+A holds every distinct token of a, so its length is known.
+            li = sum(map(len, inter)) + max(len(inter) - 1, 0)
+            lia = fa.len_distinct
+            lib = fb.len_distinct
             r_ia = 200.0 * li / (li + lia) if li else 0.0
             r_ib = 200.0 * li / (li + lib) if li else 0.0
             spaces = max(min(len(inter) + len(rest_a), len(inter) + len(rest_b)) - 1, 0)

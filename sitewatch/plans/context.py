@@ -39,11 +39,17 @@ class History:
 
     @cached_property
     def sites(self) -> DataFrame:
-        return latest.latest_sites(self.bronze)
+        """The site table, materialized once: it is one row per site, and
+        matching reads it in several branches that would otherwise each
+        rescan and re-aggregate the whole history."""
+        checkpoint_root(self.spark)
+        return latest.latest_sites(self.bronze).checkpoint()
 
     @cached_property
     def documents(self) -> DataFrame:
-        return latest.latest_documents(self.bronze)
+        """The document table, materialized once (one row per document)."""
+        checkpoint_root(self.spark)
+        return latest.latest_documents(self.bronze).checkpoint()
 
     @cached_property
     def registry(self) -> DataFrame:
