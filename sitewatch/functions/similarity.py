@@ -263,9 +263,7 @@ def score_pairs(left: pd.Series, right: pd.Series, cutoff: float = 0.0) -> pd.Se
     value is then the bound, still below the cut-off)."""
     a_list, b_list = left.tolist(), right.tolist()
     if cutoff > 0.0:
-        overlaps = _batch_overlaps(a_list, b_list)
-        cutoffs = [cutoff] * len(a_list)
-        return _score_with_cutoffs(a_list, b_list, cutoffs, overlaps)
+        return _score_with_cutoffs(a_list, b_list, [cutoff] * len(a_list))
     scores: dict[tuple[str, str], float] = {}
     out = []
     for a, b in zip(a_list, b_list):
@@ -293,52 +291,119 @@ def _bucket_counts(texts: list[str]) -> np.ndarray:
     return counts
 
 
-def _batch_overlaps(a_list: list, b_list: list) -> tuple[np.ndarray, np.ndarray]:
-    """Upper bounds of the character overlap (all characters, and non-space
-    characters) of every pair of the batch, computed with array operations
-    over per-name bucket counts."""
-    codes_a, uniq_a = pd.factorize(pd.Series(a_list, dtype="object").fillna(""))
-    codes_b, uniq_b = pd.factorize(pd.Series(b_list, dtype="object").fillna(""))
-    names_a, names_b = list(uniq_a), list(uniq_b)
-    chars_a, chars_b = _bucket_counts(names_a), _bucket_counts(names_b)
-    ns_a = _bucket_counts(["".join(t.split()) for t in names_a])
-    ns_b = _bucket_counts(["".join(t.split()) for t in names_b])
-    ov = np.zeros(len(a_list), dtype=np.int64)
-    ov_ns = np.zeros(len(a_list), dtype=np.int64)
-    # One left name meets many right names: compare it with all of them at once.
-    order = np.argsort(codes_a, kind="stable")
-    bounds = np.flatnonzero(np.diff(codes_a[order])) + 1
-    for group in np.split(order, bounds):
-        if len(group) == 0:
-            continue
-        left = codes_a[group[0]]
-        right = codes_b[group]
-        ov[group] = np.minimum(chars_a[left], chars_b[right]).sum(axis=1)
-        ov_ns[group] = np.minimum(ns_a[left], ns_b[right]).sum(axis=1)
-    return ov, ov_ns
-
+class _Batch:
+    """Per-name features of one batch of pairs, as arrays indexed by name
+    code, and the pairs' character overlaps."""
+
+    def __init__(self, a_list: list, b_list: list):
+        codes_a, uniq_a = pd.factorize(pd.Series(a_list, dtype="object").fillna(""))
+        codes_b, uniq_b = pd.factorize(pd.Series(b_list, dtype="object").fillna(""))
+        self.codes_a, self.codes_b = codes_a, codes_b
+        names_a, names_b = list(uniq_a), list(uniq_b)
+        tok_a = [t.split() for t in names_a]
+        tok_b = [t.split() for t in names_b]
+        self.dtok_a = [frozenset(t) for t in tok_a]
+        self.dtok_b = [frozenset(t) for t in tok_b]
+
+        def per_name(names, toks, dtoks):
+            return (
+                np.array([len(n) for n in names], dtype=np.float64),
+                np.array([len(t) for t in toks], dtype=np.float64),
+                np.array([sum(map(len, t)) + max(len(t) - 1, 0) for t in toks], dtype=np.float64),
+                np.array([len(d) for d in dtoks], dtype=np.float64),
+                np.array([sum(map(len, d)) + max(len(d) - 1, 0) for d in dtoks], dtype=np.float64),
+            )
+
+        self.fa = per_name(names_a, tok_a, self.dtok_a)
+        self.fb = per_name(names_b, tok_b, self.dtok_b)
+        chars_a, chars_b = _bucket_counts(names_a), _bucket_counts(names_b)
+        ns_a = _bucket_counts(["".join(t) for t in tok_a])
+        ns_b = _bucket_counts(["".join(t) for t in tok_b])
+        n = len(a_list)
+        self.ov = np.zeros(n, dtype=np.int64)
+        self.ov_ns = np.zeros(n, dtype=np.int64)
+        # One left name meets many right names: compare it with all at once.
+        order = np.argsort(codes_a, kind="stable")
+        bounds = np.flatnonzero(np.diff(codes_a[order])) + 1
+        for group in np.split(order, bounds):
+            if len(group) == 0:
+                continue
+            left = codes_a[group[0]]
+            right = codes_b[group]
+            self.ov[group] = np.minimum(chars_a[left], chars_b[right]).sum(axis=1)
+            self.ov_ns[group] = np.minimum(ns_a[left], ns_b[right]).sum(axis=1)
+
+    def shared_tokens(self) -> np.ndarray:
+        da, db = self.dtok_a, self.dtok_b
+        return np.fromiter(
+            (not da[x].isdisjoint(db[y]) for x, y in zip(self.codes_a.tolist(), self.codes_b.tolist())),
+            dtype=bool,
+            count=len(self.codes_a),
+        )
 
-def _score_with_cutoffs(a_list, b_list, cutoffs, overlaps=None) -> pd.Series:
+    def bound_without_shared_tokens(self) -> np.ndarray:
+        """The score bound of every pair, valid for pairs sharing no token
+        (the same formulas as ``score_bound`` with an empty intersection)."""
+        la, nta, lsa, nda, lda = (x[self.codes_a] for x in self.fa)
+        lb, ntb, lsb, ndb, ldb = (x[self.codes_b] for x in self.fb)
+        ov, ov_ns = self.ov.astype(np.float64), self.ov_ns.astype(np.float64)
+        lo, hi = np.minimum(la, lb), np.maximum(la, lb)
+
+        def ratio_ub(o, x, y):
+            total = x + y
+            return np.where(total > 0, 200.0 * np.minimum(np.minimum(o, x), y) / np.maximum(total, 1.0), 0.0)
+
+        def partial_ub(o, x, y):
+            m = np.minimum(x, y)
+            o = np.minimum(o, m)
+            return np.where((m > 0) & (o > 0), 200.0 * o / np.maximum(m + o, 1.0), 0.0)
+
+        sort_ov = ov_ns + np.maximum(np.minimum(nta, ntb) - 1, 0)
+        distinct_ov = ov_ns + np.maximum(np.minimum(nda, ndb) - 1, 0)
+        base = ratio_ub(ov, la, lb)
+        near = np.maximum(base, 0.95 * np.maximum(ratio_ub(sort_ov, lsa, lsb), ratio_ub(distinct_ov, lda, ldb)))
+        scale = np.where(hi <= LENGTH_RATIO_LONG * lo, 0.9, 0.6)
+        ptok = np.maximum(partial_ub(sort_ov, lsa, lsb), partial_ub(distinct_ov, lda, ldb))
+        other = np.maximum(base, scale * np.maximum(partial_ub(ov, la, lb), 0.95 * ptok))
+        bound = np.where(hi < LENGTH_RATIO_PARTIAL * lo, near, other)
+        return np.where(lo == 0, 0.0, bound) + 1e-6
+
+
+def _score_with_cutoffs(a_list, b_list, cutoffs) -> pd.Series:
+    """Scores exact where they reach the pair's cut-off.  Pairs sharing no
+    token are bounded for the whole batch with array operations; the rest,
+    and those whose bound reaches the cut-off, go through the per-pair
+    bound and then the exact score."""
+    n = len(a_list)
+    cuts = np.nan_to_num(np.asarray(pd.to_numeric(pd.Series(cutoffs), errors="coerce"), dtype=np.float64), nan=0.0)
+    out = np.zeros(n, dtype=np.float64)
+    todo = np.arange(n)
+    batch = None
+    if n and (cuts > 0).any():
+        batch = _Batch(a_list, b_list)
+        bound = batch.bound_without_shared_tokens()
+        empty = np.array([not a or not b for a, b in zip(a_list, b_list)], dtype=bool)
+        pruned = (cuts > 0) & ~empty & ~batch.shared_tokens() & (bound < cuts - 1e-6)
+        out[pruned] = bound[pruned]
+        todo = np.flatnonzero(~pruned)
     features = _FeatureCache()
     scores: dict[tuple[str, str, float], float] = {}
-    out = []
-    ov, ov_ns = overlaps if overlaps is not None else (None, None)
-    for i, (a, b, c) in enumerate(zip(a_list, b_list, cutoffs)):
-        c = float(c) if c is not None and c == c else 0.0
+    for i in todo.tolist():
+        a, b, c = a_list[i], b_list[i], float(cuts[i])
         key = (a, b, c)
         s = scores.get(key)
         if s is None:
             if c > 0.0 and a and b:
-                if ov is not None:
-                    bound = score_bound(features[a], features[b], int(ov[i]), int(ov_ns[i]))
+                if batch is not None:
+                    bound_i = score_bound(features[a], features[b], int(batch.ov[i]), int(batch.ov_ns[i]))
                 else:
-                    bound = score_bound(features[a], features[b])
-                if bound < c - 1e-6:
-                    s = bound
+                    bound_i = score_bound(features[a], features[b])
+                if bound_i < c - 1e-6:
+                    s = bound_i
             if s is None:
                 s = round(weighted_ratio(a, b, max(c, 0.0)), 6)
             scores[key] = s
-        out.append(s)
+        out[i] = s
     return pd.Series(out, dtype="float64")
 
 
@@ -359,8 +424,7 @@ def name_score(left: Column, right: Column, cutoff: float = 0.0) -> Column:
 
 def score_pairs_at_least(left: pd.Series, right: pd.Series, cutoffs: pd.Series) -> pd.Series:
     """Like ``score_pairs`` with a cut-off per pair."""
-    a_list, b_list = left.tolist(), right.tolist()
-    return _score_with_cutoffs(a_list, b_list, cutoffs.tolist(), _batch_overlaps(a_list, b_list))
+    return _score_with_cutoffs(left.tolist(), right.tolist(), cutoffs.tolist())
 
 
 def name_score_at_least(left: Column, right: Column, cutoff: Column) -> Column:
