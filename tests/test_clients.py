@@ -72,3 +72,21 @@ def test_active_alerts_and_timeline(spark):
     assert active == {10: (1, 1, ["D1"]), 11: (1, 0, [])}
     timeline = [(r["seq"], r["source_document_id"], r["event_type"], r["is_open"]) for r in clients.client_timeline(events, subs).where("client_id = 10").orderBy("seq").collect()]
     assert timeline == [(1, "D1", "ncr_detected", True), (2, "D2", "ncr_detected", False), (3, "D2", "ncr_resolved", False)]
+
+
+def test_sequence_within_splits_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from sitewatch.operators.sequence import sequence_within
+
+    # One group holds most rows; the numbering must still be 1..n per group.
+    rows = [(1, i) for i in range(500)] + [(2, i) for i in range(7)] + [(3, 5)]
+    df = spark.createDataFrame(rows, "g bigint, v bigint")
+    out = sequence_within(df, "g", [-F.col("v")], partitions=8).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r["g"], []).append((r["seq"], r["v"]))
+    for g, pairs in by_group.items():
+        pairs.sort()
+        assert [s for s, _ in pairs] == list(range(1, len(pairs) + 1))
+        assert [v for _, v in pairs] == sorted((v for _, v in pairs), reverse=True)
