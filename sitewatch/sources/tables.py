@@ -82,3 +82,13 @@ class Inputs:
     @property
     def delivery_log(self) -> DataFrame:
         return self.table("delivery_log")
+
+
+# Schema of the accepted document types seed, kept as a headed CSV by the
+# business.
+ACCEPTED_TYPES_SCHEMA = "document_type string, added_at date, added_by string"
+
+
+def read_seed_csv(spark: SparkSession, path: str, schema: str = ACCEPTED_TYPES_SCHEMA) -> DataFrame:
+    """A headed CSV seed read with a declared schema (never inferred)."""
+    return spark.read.option("header", "true").schema(schema).csv(path)
