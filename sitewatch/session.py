@@ -59,10 +59,13 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once per application, so the few
-    Python UDFs can import it (``addPyFile`` of a zip of the package)."""
+    """Make this package importable by the Python workers of a local session
+    (``addPyFile`` of a zip of the package, once per application).
+
+    On a cluster the package is shipped at submit time (``--py-files`` or an
+    installed wheel), so nothing is built here."""
     app_id = spark.sparkContext.applicationId
-    if app_id in _SHIPPED:
+    if app_id in _SHIPPED or not (spark.sparkContext.master or "").startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="sitewatch-pkg-"), "sitewatch.zip")
