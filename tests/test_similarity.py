@@ -30,7 +30,7 @@ def partial_naive(a, b):
     return one_way(a, b) if len(a) < len(b) else one_way(b, a)
 
 
-def wratio_naive(a, b):
+def weighted_ratio_naive(a, b):
     """The weighted score written directly from its definition."""
     if not a or not b:
         return 0.0
@@ -75,7 +75,7 @@ names = st.text(alphabet="abcAB .-", min_size=0, max_size=24)
 @settings(max_examples=400, deadline=None)
 @given(names, names)
 def test_scorer_equals_definition(a, b):
-    assert abs(S.weighted_ratio(a, b) - wratio_naive(a, b)) < 1e-9
+    assert abs(S.weighted_ratio(a, b) - weighted_ratio_naive(a, b)) < 1e-9
 
 
 @settings(max_examples=400, deadline=None)
@@ -101,7 +101,7 @@ def test_lcs_and_partial_random():
 def test_long_names_over_one_word():
     a = "Z" * 70 + " Pharma"
     b = "Z" * 69 + "Y Pharma GmbH"
-    assert abs(S.weighted_ratio(a, b) - wratio_naive(a, b)) < 1e-9
+    assert abs(S.weighted_ratio(a, b) - weighted_ratio_naive(a, b)) < 1e-9
 
 
 @settings(max_examples=400, deadline=None)
