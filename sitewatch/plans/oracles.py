@@ -230,3 +230,141 @@ FROM (SELECT *, row_number() OVER (PARTITION BY doc_ref ORDER BY {_WINNER}) AS r
 WHERE rn = 1
 """
 )
+
+# Presence of documents in batches with rows, numbered per source.
+_PRESENCE_CTE = f"""
+WITH pos AS (
+  SELECT b.source, b.ingestion_batch_id, b.batch_seq, b.landed_at,
+         row_number() OVER (PARTITION BY b.source ORDER BY b.batch_seq) AS pos
+  FROM export_batches b WHERE b.ingestion_batch_id IN (SELECT ingestion_batch_id FROM export_rows)
+), pres AS (
+  SELECT DISTINCT p.source, p.ingestion_batch_id, p.pos, p.landed_at,
+         CASE WHEN r.doc_ref IN ({_TOKENS}) THEN NULL ELSE r.doc_ref END AS doc_ref
+  FROM export_rows r JOIN pos p USING (ingestion_batch_id)
+  WHERE CASE WHEN r.doc_ref IN ({_TOKENS}) THEN NULL ELSE r.doc_ref END IS NOT NULL
+)
+"""
+
+SNAPSHOT_DIFF_SQL = (
+    _PRESENCE_CTE
+    + """
+SELECT p.source, p.ingestion_batch_id, p.batch_seq,
+  (SELECT count(*) FROM pres c WHERE c.source = p.source AND c.pos = p.pos)::BIGINT AS present_docs,
+  (SELECT count(*) FROM pres c WHERE c.source = p.source AND c.pos = p.pos
+     AND NOT EXISTS (SELECT 1 FROM pres e WHERE e.source = c.source AND e.doc_ref = c.doc_ref AND e.pos < c.pos))::BIGINT AS new_docs,
+  (SELECT count(*) FROM pres c WHERE c.source = p.source AND c.pos = p.pos
+     AND NOT EXISTS (SELECT 1 FROM pres e WHERE e.source = c.source AND e.doc_ref = c.doc_ref AND e.pos = c.pos - 1)
+     AND EXISTS (SELECT 1 FROM pres e WHERE e.source = c.source AND e.doc_ref = c.doc_ref AND e.pos < c.pos - 1))::BIGINT AS returned_docs,
+  (SELECT count(*) FROM pres c WHERE c.source = p.source AND c.pos = p.pos - 1
+     AND NOT EXISTS (SELECT 1 FROM pres e WHERE e.source = c.source AND e.doc_ref = c.doc_ref AND e.pos = p.pos))::BIGINT AS removed_docs
+FROM pos p
+"""
+)
+
+WITHDRAWN_SQL = (
+    _PRESENCE_CTE
+    + BRONZE_CTE.replace("WITH norm AS", ", norm AS")
+    + f"""
+, docs AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_ref ORDER BY {_WINNER}) AS rn FROM bronze) w WHERE rn = 1
+), newest AS (SELECT source, max(pos) AS pos FROM pos GROUP BY source)
+SELECT d.doc_ref AS source_document_id, d.source, d.document_type,
+  (SELECT arg_max(ingestion_batch_id, pos) FROM pres e WHERE e.source = d.source AND e.doc_ref = d.doc_ref) AS last_seen_batch_id,
+  (SELECT arg_max(landed_at, pos) FROM pres e WHERE e.source = d.source AND e.doc_ref = d.doc_ref) AS last_seen_at
+FROM docs d JOIN newest n ON n.source = d.source
+WHERE NOT EXISTS (SELECT 1 FROM pres e WHERE e.source = d.source AND e.doc_ref = d.doc_ref AND e.pos = n.pos)
+"""
+)
+
+SITE_VERSIONS_SQL = (
+    BRONZE_CTE
+    + f"""
+, reps AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY oms_location_id, ingestion_batch_id ORDER BY {_WINNER}) AS rn FROM bronze
+  ) w WHERE rn = 1
+), flagged AS (
+  SELECT *, lag(ingested_at) OVER s IS NULL
+      OR oms_organisation_id IS DISTINCT FROM lag(oms_organisation_id) OVER s
+      OR site_name IS DISTINCT FROM lag(site_name) OVER s
+      OR address_1 IS DISTINCT FROM lag(address_1) OVER s
+      OR city IS DISTINCT FROM lag(city) OVER s
+      OR postcode IS DISTINCT FROM lag(postcode) OVER s
+      OR country IS DISTINCT FROM lag(country) OVER s AS starts
+  FROM reps WINDOW s AS (PARTITION BY oms_location_id ORDER BY ingested_at, ingestion_batch_id)
+), versions AS (SELECT * FROM flagged WHERE starts)
+SELECT oms_location_id, ingested_at AS valid_from,
+  lead(ingested_at) OVER (PARTITION BY oms_location_id ORDER BY ingested_at, ingestion_batch_id) AS valid_to,
+  lead(ingested_at) OVER (PARTITION BY oms_location_id ORDER BY ingested_at, ingestion_batch_id) IS NULL AS is_current,
+  oms_organisation_id, site_name, address_1, city, postcode, country
+FROM versions
+"""
+)
+
+FIRST_ALERTS_SQL = (
+    BRONZE_CTE
+    + f"""
+, batches AS (SELECT DISTINCT ingestion_batch_id, ingested_at FROM bronze),
+states AS (
+  SELECT b.ingestion_batch_id AS at_batch, b.ingested_at AS at_time, w.*
+  FROM batches b JOIN bronze w ON w.ingested_at <= b.ingested_at
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY at_batch, doc_ref ORDER BY {_WINNER}) AS rn FROM states
+), current AS (SELECT * FROM ranked WHERE rn = 1 AND document_type = 'GMPNC'),
+first AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_ref ORDER BY at_time, at_batch) AS k FROM current
+)
+SELECT doc_ref AS source_document_id, document_type, oms_location_id, site_name, country,
+       insp AS inspection_date, iss AS issue_date, lud AS last_updated_date,
+       at_time AS detected_at, at_batch AS detected_in_batch_id, 'pending' AS notification_status,
+       CAST(NULL AS TIMESTAMPTZ) AS notified_at
+FROM first WHERE k = 1
+"""
+)
+
+HIGH_WATER_SQL = (
+    BRONZE_CTE
+    + """
+, target AS (
+  SELECT b.ingestion_batch_id, b.source, b.landed_at FROM export_batches b
+  WHERE b.source = 'eu_register' AND b.ingestion_batch_id IN (SELECT ingestion_batch_id FROM export_rows)
+  ORDER BY b.batch_seq DESC LIMIT 1
+), mark AS (
+  SELECT max(lud) AS mark FROM bronze, target t WHERE bronze.source = t.source AND bronze.ingested_at < t.landed_at
+)
+SELECT doc_ref, ingestion_batch_id, source_file, row_no, lud AS last_updated_date
+FROM bronze, mark
+WHERE ingestion_batch_id = (SELECT ingestion_batch_id FROM target)
+  AND (mark.mark IS NULL OR lud IS NULL OR lud >= mark.mark)
+"""
+)
+
+RETENTION_SQL = (
+    BRONZE_CTE
+    + f"""
+, site_win AS (
+  SELECT ingestion_batch_id, source_file, row_no, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY oms_location_id ORDER BY {_WINNER}) AS rn FROM bronze) w WHERE rn = 1
+), doc_win AS (
+  SELECT ingestion_batch_id, source_file, row_no, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_ref ORDER BY {_WINNER}) AS rn FROM bronze) w WHERE rn = 1
+), old AS (
+  SELECT DISTINCT ingestion_batch_id, source_file, row_no, doc_ref, oms_location_id
+  FROM bronze WHERE ingested_at < TIMESTAMPTZ '2025-10-01 00:00:00+00'
+)
+SELECT ingestion_batch_id, source_file, row_no, doc_ref, oms_location_id, 'recent' AS kept_for
+FROM bronze WHERE ingested_at >= TIMESTAMPTZ '2025-10-01 00:00:00+00'
+UNION ALL
+SELECT o.ingestion_batch_id, o.source_file, o.row_no, o.doc_ref, o.oms_location_id,
+       concat_ws(',',
+         CASE WHEN EXISTS (SELECT 1 FROM site_win s WHERE s.ingestion_batch_id = o.ingestion_batch_id
+                           AND s.source_file = o.source_file AND s.row_no = o.row_no) THEN 'site' END,
+         CASE WHEN EXISTS (SELECT 1 FROM doc_win s WHERE s.ingestion_batch_id = o.ingestion_batch_id
+                           AND s.source_file = o.source_file AND s.row_no = o.row_no) THEN 'document' END)
+FROM old o
+WHERE EXISTS (SELECT 1 FROM site_win s WHERE s.ingestion_batch_id = o.ingestion_batch_id
+              AND s.source_file = o.source_file AND s.row_no = o.row_no)
+   OR EXISTS (SELECT 1 FROM doc_win s WHERE s.ingestion_batch_id = o.ingestion_batch_id
+              AND s.source_file = o.source_file AND s.row_no = o.row_no)
+"""
+)

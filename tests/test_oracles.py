@@ -25,6 +25,12 @@ CASES = [
     (jobs.late_stale_versions, oracles.STALE_VERSIONS_SQL),
     (jobs.geo_risk_signals, oracles.GEO_RISK_SQL),
     (jobs.incremental_latest_fold, oracles.CURRENT_DOCUMENTS_SQL),
+    (jobs.batch_snapshot_diff, oracles.SNAPSHOT_DIFF_SQL),
+    (jobs.withdrawn_documents, oracles.WITHDRAWN_SQL),
+    (jobs.site_history_scd2, oracles.SITE_VERSIONS_SQL),
+    (jobs.ncr_alerts_append, oracles.FIRST_ALERTS_SQL),
+    (jobs.high_water_filter, oracles.HIGH_WATER_SQL),
+    (jobs.history_retention, oracles.RETENTION_SQL),
 ]
 
 
