@@ -70,8 +70,10 @@ def bronze_validate_load(spark: SparkSession, base_dir: str) -> DataFrame:
     are written to bronze and the rest to the quarantine, both partitioned by
     source and batch (a replayed batch replaces its partitions)."""
     h = History(spark, base_dir)
-    checkpoint_root(spark)
-    classified = h.classified.checkpoint()
+    # Each output is a map-only pass over the raw history (no shuffle), so
+    # recomputing the classification per output costs less than writing a
+    # classified copy of every row first.
+    classified = h.classified
     target = new_run_dir(spark, "bronze-load")
     storage.overwrite_partitions(
         validate.bronze_rows(classified).drop("batch_seq"), f"{target}/bronze", "source", "ingestion_batch_id"
@@ -147,13 +149,13 @@ def batch_rows_scan(spark: SparkSession, base_dir: str, batch_id: str | None = N
 def latest_sites_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest version of every site over all bronze history; the site table
     is overwritten as a whole."""
-    return storage.overwrite(History(spark, base_dir).sites, new_run_dir(spark, "sites"))
+    return storage.overwrite(latest.latest_sites(History(spark, base_dir).bronze), new_run_dir(spark, "sites"))
 
 
 def latest_documents_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest version of every register document over all bronze history; the
     document table is overwritten as a whole."""
-    return storage.overwrite(History(spark, base_dir).documents, new_run_dir(spark, "documents"))
+    return storage.overwrite(latest.latest_documents(History(spark, base_dir).bronze), new_run_dir(spark, "documents"))
 
 
 def multi_source_documents(spark: SparkSession, base_dir: str) -> DataFrame:
