@@ -510,14 +510,19 @@ def header_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_ingest_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed files loaded into a raw history (written partitioned by source
-    and batch, with a file error list), read back."""
+    and batch, with a file error list and rows loaded per batch), read
+    back."""
     h = History(spark, base_dir)
     decoded = workbooks.decode_workbooks(h.inputs.export_files).checkpoint()
     rows = ingest.ingest_files(h.inputs.export_files, h.batches, decoded)
     target = new_run_dir(spark, "raw-ingest")
     ingest.append_raw(rows, f"{target}/raw")
     ingest.file_errors(decoded).write.mode("overwrite").parquet(f"{target}/file_errors")
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{target}/raw").select(*RAW_COLUMNS)
+    loaded = spark.read.schema(RAW_SCHEMA).parquet(f"{target}/raw")
+    loaded.groupBy("source", "ingestion_batch_id").agg(F.count(F.lit(1)).alias("rows_loaded")).write.mode(
+        "overwrite"
+    ).parquet(f"{target}/rows_per_batch")
+    return loaded.select(*RAW_COLUMNS)
 
 
 def per_source_ingest_config(spark: SparkSession, base_dir: str) -> DataFrame:
