@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sitewatch.llm.exact_dedup import mark_exact_copies
 from sitewatch.llm.licenses import scan_licenses
 from sitewatch.llm.mixing import mix_sources
+from sitewatch.llm.ngram_join import near_copy_groups
 from sitewatch.llm.packing import pack_documents
 from sitewatch.llm.sharding import assign_shards
 from sitewatch.llm.tables import read
@@ -87,3 +88,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to WARC archives, as read back from them."""
     found = archive_round_trip(read(spark, folder, "pages"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word runs."""
+    return near_copy_groups(read(spark, folder, "documents"))
