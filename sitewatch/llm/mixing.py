@@ -52,38 +52,26 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return ranked.withColumn("target", F.when(capped, at_most).otherwise(F.col("weight") * F.lit(level)))
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Sequence[float] = (5.0, 2.0, 1.0),
-    share: float = 1.5,
-    most: int = 2,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-) -> DataFrame:
-    """One row per document: ``doc_id``, ``size``, ``source_size``,
-    ``target`` and ``copies``, how often the mix takes it (0 to ``most``).
+def source_key(source: Column) -> Column:
+    """Orders like the source by code point, with null after all others."""
+    return F.when(source.isNull(), "1").otherwise(F.concat(F.lit("0"), source))
 
-    The hash depends on the id alone, so reruns agree and repeated rows are
-    taken or left together.  Rows without a source form one source, the last.
-    A source's words miss its target by at most half of the document on which
-    its budget runs out."""
-    source = F.col(source_col)
-    narrow = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.when(source.isNull(), "1").otherwise(F.concat(F.lit("0"), source)).alias("source_key"),
-        word_count(F.col(text_col)).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - HASH_BITS).alias("h"),
-    )
-    narrow = stored(narrow, "document-sizes")
+
+def place(key: Column) -> Column:
+    """Where a document's key falls between 0 and 2^60."""
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS)
+
+
+def source_thresholds(narrow: DataFrame, weights: Sequence[float], share: float, most: int) -> DataFrame:
+    """Per source of ``narrow`` (``source_key``, ``size``, ``h``): its size,
+    its target, and what the mix takes: every document ``whole`` times, and
+    once more where ``h`` lies below ``threshold``."""
     sizes = narrow.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     state = targets.withColumn("whole", F.least(whole, F.lit(most)).cast("int"))
-    state = state.withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")).withColumn(
-        "prefix", F.lit(0).cast("bigint")
-    )
-    state = stored(state, "mix-budgets")
+    state = state.withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
+    state = stored(state.withColumn("prefix", F.lit(0).cast("bigint")), "mix-budgets")
     left = HASH_BITS
     while left > 0:
         inside = narrow.join(lookup_side(state.select("source_key", "prefix")), "source_key")
@@ -97,9 +85,10 @@ def mix_sources(
         # The first bucket that the budget does not cover whole.
         cut = buckets.join(lookup_side(state.select("source_key", "budget")), "source_key").where("upto > budget")
         cut = cut.groupBy("source_key").agg(F.min(F.struct("bucket", "upto", "n", "rows")).alias("cut"))
+        kept = ["source_key", "source_size", "target", "whole"]
         state = stored(
             state.join(cut, "source_key", "left").select(
-                *[c for c in state.columns if c not in ("prefix", "budget", "boundary", "rows")],
+                *kept,
                 # With nothing to cut (an empty source) no document is below 0.
                 F.coalesce("cut.bucket", F.lit(0)).alias("prefix"),
                 F.coalesce(F.col("budget") - (F.col("cut.upto") - F.col("cut.n")), F.lit(0.0)).alias("budget"),
@@ -112,9 +101,44 @@ def mix_sources(
             break
     # The boundary now holds one document; it is taken if that comes nearer.
     nearer = F.when((F.col("boundary") > 0) & (F.col("budget") * 2 >= F.col("boundary")), 1).otherwise(0)
-    state = state.withColumn("threshold", F.shiftleft("prefix", left) + nearer)
-    mixed = narrow.join(
-        lookup_side(state.select("source_key", "source_size", "target", "whole", "threshold")), "source_key"
-    )
-    copies = F.least(F.col("whole") + (F.col("h") < F.col("threshold")).cast("int"), F.lit(most))
-    return mixed.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+    return stored(state.select(*kept, (F.shiftleft("prefix", left) + nearer).alias("threshold")), "mix-thresholds")
+
+
+def sized(docs: DataFrame, key: Column, text_col: str, source_col: str) -> DataFrame:
+    columns = {"source_key": source_key(F.col(source_col)), "size": word_count(F.col(text_col)), "h": place(key)}
+    return stored(docs.select(key.alias("key"), *[c.alias(n) for n, c in columns.items()]), "document-sizes")
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: Sequence[float] = (5.0, 2.0, 1.0),
+    share: float = 1.5,
+    most: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``size`` in words, ``source_size``,
+    ``target`` and ``copies``, how often the mix takes it (0 to ``most``).
+
+    The hash depends on the id alone, so reruns agree and repeated rows are
+    taken or left together.  Rows without a source form one source, the last;
+    null texts have no words.  A source's words miss its target by at most half
+    of the document on which its budget runs out."""
+    narrow = sized(docs, F.col(id_col), text_col, source_col)
+    mixed = narrow.join(lookup_side(source_thresholds(narrow, weights, share, most)), "source_key")
+    copies = F.col("whole") + (F.col("h") < F.col("threshold")).cast("int")
+    return mixed.select(F.col("key").alias("doc_id"), "size", "source_size", "target", copies.alias("copies"))
+
+
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), share: float = 1.5, most: int = 2, id_col: str = "doc_id"
+) -> DataFrame:
+    """``docs`` (with ``text`` and ``source``) as the mix takes them: a row
+    for each time, columns unchanged."""
+    key = F.xxhash64(id_col, "text")
+    taken = source_thresholds(sized(docs, key, "text", "source"), weights, share, most)
+    rows = docs.select(F.struct("*").alias("row"), source_key(F.col("source")).alias("source_key"), place(key).alias("h"))
+    copies = F.col("whole") + (F.col("h") < F.col("threshold")).cast("int")
+    mixed = rows.join(lookup_side(taken), "source_key").where(copies > 0)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitewatch.llm.exact_dedup import mark_exact_copies
 from sitewatch.llm.licenses import scan_licenses
+from sitewatch.llm.lm_scoring import score_texts
 from sitewatch.llm.mixing import mix_sources
 from sitewatch.llm.ngram_join import near_copy_groups
 from sitewatch.llm.packing import pack_documents
@@ -93,3 +94,21 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word runs."""
     return near_copy_groups(read(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the ids is held out of
+    training."""
+    docs = read(spark, folder, "documents")
+    held_out = id_fold(F.col("doc_id"), 7) == 2
+    scored = score_texts(docs, ~held_out)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
