@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.operators import latest, lifecycle, matching, validate
+from sitewatch.schemas import NON_COMPLIANCE
 from sitewatch.session import checkpoint_root, configure
 from sitewatch.sources.tables import Inputs
 
@@ -70,8 +71,13 @@ class History:
         """The non-compliance event log with episode bookkeeping
         (checkpointed: small, and read several times by most jobs)."""
         checkpoint_root(self.spark)
+        matches = self.__dict__.get("matches")
+        if matches is None:  # only sites with a report need their registry site
+            reported = self.inputs.export_rows.where(F.col("document_type") == NON_COMPLIANCE)
+            sites = self.sites.join(reported.select("oms_location_id").distinct(), "oms_location_id", "left_semi")
+            matches = matching.match_cascade(sites.checkpoint(), self.registry).checkpoint()
         return lifecycle.episode_events(
-            self.inputs.export_rows, self.batches, self.bronze, self.documents, self.matches
+            self.inputs.export_rows, self.batches, self.bronze, self.documents, matches
         ).checkpoint()
 
     @cached_property

@@ -33,7 +33,7 @@ from sitewatch.operators import (
 from sitewatch.plans import pipeline
 from sitewatch.plans.context import History
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
-from sitewatch.session import new_run_dir
+from sitewatch.session import new_run_dir, table_dir
 from sitewatch.sources import ingest, storage, workbooks
 from sitewatch.streaming import monitors
 from sitewatch.sources.tables import table_path
@@ -75,10 +75,8 @@ def bronze_validate_load(spark: SparkSession, base_dir: str) -> DataFrame:
     # classified copy of every row first.
     classified = h.classified
     target = new_run_dir(spark, "bronze-load")
-    storage.overwrite_partitions(
-        validate.bronze_rows(classified).drop("batch_seq"), f"{target}/bronze", "source", "ingestion_batch_id"
-    )
-    storage.overwrite_partitions(validate.rejected_rows(classified), f"{target}/rejected", "source", "ingestion_batch_id")
+    storage.replace_batches(validate.bronze_rows(classified).drop("batch_seq"), f"{target}/bronze", classified)
+    storage.replace_batches(validate.rejected_rows(classified), f"{target}/rejected", classified)
     return validate.validation_result(classified)
 
 
@@ -223,11 +221,13 @@ def match_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_review_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matches overridden by the latest review decision per site, written as
-    a new version of the site matches."""
+    """Matches overridden by the latest review decision per site, written with
+    all site attributes as a new version of the sites table."""
     h = History(spark, base_dir)
     overridden = matching.apply_decisions(h.matches, h.inputs.review_decisions)
-    return storage.overwrite(overridden, new_run_dir(spark, "reviewed-matches"))
+    unchanged = h.matches.drop("registry_site_id", "match_confidence")
+    sites = storage.overwrite(unchanged.join(overridden, "oms_location_id"), new_run_dir(spark, "sites"))
+    return sites.select(*overridden.columns)
 
 
 # --- views ------------------------------------------------------------------
@@ -268,7 +268,7 @@ def ncr_alerts_append(spark: SparkSession, base_dir: str) -> DataFrame:
     batch, and a replay adds nothing."""
     candidates = alerts.first_alerts(History(spark, base_dir).bronze).select(*alerts.ALERT_COLUMNS)
     table = storage.append_new(
-        candidates, new_run_dir(spark, "alerts"), ["source_document_id"], ["detected_in_batch_id"]
+        candidates, table_dir(spark, "alerts"), ["source_document_id"], ["detected_in_batch_id"]
     )
     return table.select(*alerts.ALERT_COLUMNS)
 
@@ -277,8 +277,11 @@ def alert_status_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts with notification status and time from the delivery log,
     written as a new version of the alerts table."""
     h = History(spark, base_dir)
-    status = alerts.alert_status(alerts.first_alerts(h.bronze), h.inputs.delivery_log)
-    return storage.overwrite(status, new_run_dir(spark, "alert-status"))
+    raised = alerts.first_alerts(h.bronze).select(*alerts.ALERT_COLUMNS).checkpoint()
+    status = alerts.alert_status(raised, h.inputs.delivery_log)
+    unchanged = raised.drop("notification_status", "notified_at")
+    table = storage.overwrite(unchanged.join(status, "source_document_id"), new_run_dir(spark, "alerts"))
+    return table.select(*status.columns)
 
 
 def delivery_retry_queue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -307,7 +310,7 @@ def ncr_lifecycle_events(spark: SparkSession, base_dir: str) -> DataFrame:
     yet logged are appended, so a replay adds nothing."""
     events = History(spark, base_dir).events.select(*lifecycle.EVENT_COLUMNS)
     table = storage.append_new(
-        events, new_run_dir(spark, "ncr-events"), ["source_document_id", "detected_in_batch_id", "event_type"]
+        events, table_dir(spark, "ncr-events"), ["source_document_id", "detected_in_batch_id", "event_type"]
     )
     return table.select(*lifecycle.EVENT_COLUMNS)
 
@@ -332,7 +335,7 @@ def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     # The id hashes the whole key (recipient included, which is NULL for the
     # internal team), so it identifies a queued row even where the key has a
     # NULL that an equality test would not match.
-    return storage.append_new(rows, new_run_dir(spark, "outbox"), ["notification_id"]).select(*rows.columns)
+    return storage.append_new(rows, table_dir(spark, "outbox"), ["notification_id"]).select(*rows.columns)
 
 
 def supply_chain_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -399,10 +402,8 @@ def history_retention(spark: SparkSession, base_dir: str, cutoff: dt.datetime =
     """Bronze history kept after the retention cutoff, written as a new table
     version and read back."""
     h = History(spark, base_dir)
-    kept = history.retained_history(h.bronze, cutoff)
-    target = new_run_dir(spark, "retained-history")
-    kept.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    table = storage.overwrite(history.retained_history(h.bronze, cutoff), new_run_dir(spark, "retained-history"))
+    return table.select(*history.ROW_ID, "doc_ref", "oms_location_id", "kept_for")
 
 
 def incremental_latest_fold(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -486,7 +487,7 @@ def workbook_format_sniff(spark: SparkSession, base_dir: str) -> DataFrame:
 def workbook_cells_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of cell text of the first sheet of every zip workbook."""
     files = History(spark, base_dir).inputs.export_files
-    return workbooks.sheet_cells(workbooks.decode_workbooks(files))
+    return workbooks.sheet_cells(workbooks.decode_workbooks(files)).where(F.col("row_no").isNotNull())
 
 
 def header_row_detect(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -537,16 +538,20 @@ def per_source_ingest_config(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_check_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 26 data checks over the published tables, without stopping."""
     h = History(spark, base_dir)
-    rejected = validate.rejected_rows(h.classified)
+    # The checks read most tables several times, so each is stored once.
+    target = new_run_dir(spark, "checked-tables")
+    h.bronze = storage.overwrite(h.bronze, f"{target}/bronze")
     tables = {
         "raw": h.inputs.export_rows,
         "bronze": h.bronze,
-        "rejected": rejected,
+        "rejected": storage.overwrite(validate.rejected_rows(h.classified), f"{target}/rejected"),
         "sites": h.matches,
         "documents": h.documents,
         "registry": h.registry,
-        "compliance_view": views.compliance_view(h.registry, h.matches, h.documents),
-        "alerts": alerts.first_alerts(h.bronze),
+        "compliance_view": storage.overwrite(
+            views.compliance_view(h.registry, h.matches, h.documents), f"{target}/compliance_view"
+        ),
+        "alerts": storage.overwrite(alerts.first_alerts(h.bronze), f"{target}/alerts"),
     }
     return checks.quality_report(tables)
 

@@ -91,6 +91,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not (spark.sparkContext.master or "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="sitewatch-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
@@ -113,6 +115,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{warehouse_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """Where a table that grows from run to run is kept: under
+    ``sitewatch.warehouse.dir`` if that is set, else in a fresh folder."""
+    configured = spark.conf.get("sitewatch.warehouse.dir", None)
+    return f"{configured.rstrip('/')}/{name}" if configured else new_run_dir(spark, name)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can read a local path."""
     return path[len("file:") :] if path.startswith("file:") else path

@@ -5,7 +5,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sitewatch.plans import pipeline
-from sitewatch.sources import storage
+from sitewatch.schemas import EXPORT_FIELDS, RAW_SCHEMA
+from sitewatch.sources import ingest, storage
 
 
 def test_append_new_is_idempotent(spark):
@@ -38,3 +39,36 @@ def test_pipeline_replay_leaves_tables_unchanged(spark, small_dir):
     assert first["bronze"] + first["rejected"] == first["raw"]
     alerts = spark.read.parquet(f"{warehouse}/alerts")
     assert alerts.groupBy("source_document_id").count().where(F.col("count") > 1).count() == 0
+
+
+BATCH_ROWS = "source string, ingestion_batch_id string, source_file string, row_no bigint"
+
+
+def test_replayed_batch_without_rejects_clears_its_old_ones(spark):
+    path = tempfile.mkdtemp(prefix="sitewatch-rejects-") + "/t"
+    rows = spark.createDataFrame([("eu", "b1", "f", 1), ("eu", "b2", "f", 1)], BATCH_ROWS)
+    storage.replace_batches(rows, path, rows)
+    left = storage.replace_batches(rows.where("false"), path, rows.where("ingestion_batch_id = 'b2'"))
+    assert [r["ingestion_batch_id"] for r in left.collect()] == ["b1"]
+
+
+def test_tables_without_rows_can_be_read_back(spark):
+    folder = tempfile.mkdtemp(prefix="sitewatch-empty-")
+    none = spark.createDataFrame([], BATCH_ROWS)
+    assert storage.replace_batches(none, f"{folder}/a", none).count() == 0
+    assert storage.overwrite(none, f"{folder}/b").columns == none.columns
+    assert storage.append_new(none, f"{folder}/c", ["row_no"], ["source"]).count() == 0
+    more = spark.createDataFrame([("eu", "b1", "f", 1)], BATCH_ROWS)
+    assert storage.append_new(more, f"{folder}/c", ["row_no"], ["source"]).count() == 1
+
+
+def test_a_later_file_of_a_batch_keeps_the_earlier_one(spark):
+    path = tempfile.mkdtemp(prefix="sitewatch-raw-") + "/raw"
+    fields = ", ".join(f"{f} string" for f in EXPORT_FIELDS)
+    schema = f"{fields}, {BATCH_ROWS}"
+    row = lambda file, n: (*["x"] * len(EXPORT_FIELDS), "eu", "b1", file, n)
+    ingest.append_raw(spark.createDataFrame([row("f0", 1), row("f0", 2)], schema), path)
+    ingest.append_raw(spark.createDataFrame([row("f1", 1)], schema), path)
+    ingest.append_raw(spark.createDataFrame([row("f1", 1)], schema), path)
+    got = spark.read.schema(RAW_SCHEMA).parquet(path)
+    assert sorted((r["source_file"], r["row_no"]) for r in got.collect()) == [("f0", 1), ("f0", 2), ("f1", 1)]
