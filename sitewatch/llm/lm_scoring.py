@@ -14,6 +14,8 @@ occurrence had not been counted.
 from __future__ import annotations
 
 import math
+import uuid
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -31,13 +33,13 @@ ACROSS = 5  # a context reaches this far, and beyond it only to the start of its
 END = 0x0A  # never within a text, where white space is a blank
 SLICES = 16
 #: Slots of one order's table; grows with the training text up to 2^MOST_BITS
-#: (four bytes each), which bounds what every executor receives.
+#: (two bytes each), which bounds what every executor receives.
 LEAST_BITS, MOST_BITS = 14, 22
 #: Word counts kept in memory by every task; rarer words are joined.
-HEAD_WORDS = 1_000_000
+HEAD_WORDS = 500_000
 GATHERED = 4_000_000
-REMEMBERED_BITS = 21
-NODES_A_CODE = 8
+REMEMBERED_BITS = 22
+NODES_A_CODE = 2
 PRIOR = 0.05
 GATES, STEPS = 128, 33
 BATCH = 2048
@@ -49,8 +51,12 @@ END_WORD = np.uint64(0x5E4D)  # hash value that stands for the end of a text
 _NODE = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: How often a bit followed is kept in a byte: exact to 32, then in steps of 7 %.
+LEVELS = np.where(np.arange(256) <= 32, np.arange(256), np.round(32 * 1.07 ** (np.arange(256) - 32.0)))
+
+
 class BitModel(NamedTuple):
-    tables: list[np.ndarray]  # per order: how often 0 and 1 followed, by slot
+    tables: list[np.ndarray]  # per order and slot: levels of 0 (high byte) and 1 (low byte)
     weights: np.ndarray  # per gate: one weight per order
     refined: np.ndarray  # per gate and step of the mixed value: probability of 1
 
@@ -125,26 +131,35 @@ def table_slice(codes: np.ndarray, counts: np.ndarray, order: int, size: int) ->
         at = (slots(context, node, size) % np.uint64(own)) * np.uint64(2) + bit
         seen += np.bincount(at.astype(np.int64), weights=counts, minlength=2 * own)
         node = node * np.uint64(2) + bit
-    seen = seen.reshape(own, 2)
-    return np.ceil(seen * np.minimum(1, 65535 / np.maximum(seen.max(axis=1, keepdims=True), 1))).astype(np.uint16)
+    level = np.minimum(np.searchsorted(LEVELS, seen), 255).astype(np.uint16)
+    return level[0::2] * np.uint16(256) + level[1::2]
+
+
+@cache
+def meanings() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a table entry says, in the logistic domain, and two grades of how
+    well it is known: as it is, and without one 0 or one 1."""
+    entry = np.arange(1 << 16)
+    zeros, ones = LEVELS[entry >> 8], LEVELS[entry & 255]
+    views = [(zeros, ones), (np.maximum(zeros - 1, 0), ones), (zeros, np.maximum(ones - 1, 0))]
+    value = np.stack([np.log((b + PRIOR) / (a + PRIOR)) for a, b in views]).astype(np.float32)
+    long, short = (np.stack([np.digitize(a + b, steps) for a, b in views]) for steps in ([1, 2, 5], [1, 4, 32]))
+    return value, long.astype(np.int16), short.astype(np.int16)
 
 
 def predictions(tables: list[np.ndarray], codes: np.ndarray, left_out: bool = False):
     """For each of the eight bits: the bit, the contexts' predictions in the
     logistic domain, and the gate.  ``left_out`` ignores one own occurrence."""
     contexts = [context_hash(codes, order) for order in ORDERS]
+    value, long, short = meanings()
     byte, node = codes & np.uint64(255), np.ones(len(codes), np.uint64)
     for shift in range(7, -1, -1):
         bit = ((byte >> np.uint64(shift)) & np.uint64(1)).astype(np.int64)
-        inputs, known = np.empty((len(codes), len(ORDERS)), np.float32), []
-        for k, (context, table) in enumerate(zip(contexts, tables)):
-            seen = table[slots(context, node, len(table)).astype(np.int64)].astype(np.float32)
-            if left_out:
-                seen[np.arange(len(seen)), bit] = np.maximum(seen[np.arange(len(seen)), bit] - 1, 0)
-            inputs[:, k] = np.log((seen[:, 1] + PRIOR) / (seen[:, 0] + PRIOR))
-            known.append(seen.sum(axis=1))
-        long, short = np.digitize(known[-1], [1, 2, 5]), np.digitize(known[-2], [1, 4, 32])
-        yield bit, inputs, (long * 4 + short) * 8 + shift
+        view = (bit + 1) * (1 << 16) if left_out else 0
+        entries = [t[slots(c, node, len(t)).astype(np.int64)].astype(np.int64) + view for c, t in zip(contexts, tables)]
+        inputs = np.stack([value.ravel()[e] for e in entries], axis=1)
+        gate = (long.ravel()[entries[-1]] * 4 + short.ravel()[entries[-2]]) * 8 + shift
+        yield bit, inputs, gate.astype(np.int64)
         node = node * np.uint64(2) + bit.astype(np.uint64)
 
 
@@ -193,10 +208,18 @@ def code_scores(model: BitModel, codes: np.ndarray) -> np.ndarray:
 class Remembered:
     """Scores of contexts met before; a slot keeps the one met last."""
 
+    held: dict[str, Remembered] = {}  # of the worker, so that its next task goes on with it
+
+    @classmethod
+    def of(cls, name: str, model: BitModel) -> Remembered:
+        if name not in cls.held:
+            cls.held = {name: cls(model)}
+        return cls.held[name]
+
     def __init__(self, model: BitModel):
         self.model = model
         self.codes = np.zeros(1 << REMEMBERED_BITS, np.uint64)
-        self.scores = np.zeros(1 << REMEMBERED_BITS, np.float64)
+        self.scores = np.zeros(1 << REMEMBERED_BITS, np.float32)
 
     def __call__(self, codes: np.ndarray) -> np.ndarray:
         slot = ((codes * _NODE) >> np.uint64(64 - REMEMBERED_BITS)).astype(np.int64)
@@ -233,7 +256,7 @@ def gather_counts(texts: DataFrame) -> DataFrame:
                 for p in range(SLICES):
                     mine = order[bounds[p] : bounds[p + 1]]
                     if len(mine):
-                        rows.append({"kind": kind, "part": p, "keys": keys[mine].tobytes(), "counts": counts[mine].tobytes()})
+                        rows.append({"kind": kind, "part": p, "keys": keys[mine].tobytes(), "counts": counts[mine].astype(np.uint32).tobytes()})
             schema = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
             return pa.RecordBatch.from_pylist(rows, schema)
 
@@ -260,8 +283,8 @@ def summed_counts(counts: DataFrame, size: int) -> DataFrame:
 
     def merge(table: pa.Table) -> pa.Table:
         kind = table["kind"][0].as_py()
-        keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.int64)))
-        keys, counts = merge_runs(keys, counts)
+        keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.uint32)))
+        keys, counts = merge_runs(keys, counts.astype(np.int64))
         seen = b"" if kind == WORDS_KIND else table_slice(keys, counts, kind, size).tobytes()
         if kind not in (WORDS_KIND, max(ORDERS)):
             keys, counts = keys[:0], counts[:0]
@@ -281,10 +304,10 @@ def summed_counts(counts: DataFrame, size: int) -> DataFrame:
 def fit_bit_model(counts: DataFrame, size: int) -> BitModel:
     """Tables, mixing weights and refinement from :func:`summed_counts`."""
     spark = counts.sparkSession
-    tables = [np.zeros((size, 2), np.uint16) for _ in ORDERS]
+    tables = [np.zeros(size, np.uint16) for _ in ORDERS]
     for row in counts.where(F.col("kind") != WORDS_KIND).select("kind", "part", "seen").toLocalIterator():
         own = size // SLICES
-        tables[ORDERS.index(row["kind"])][row["part"] * own : (row["part"] + 1) * own] = np.frombuffer(row["seen"], np.uint16).reshape(own, 2)
+        tables[ORDERS.index(row["kind"])][row["part"] * own : (row["part"] + 1) * own] = np.frombuffer(row["seen"], np.uint16)
     sent = spark.sparkContext.broadcast(tables)
 
     def learn(batches):
@@ -305,7 +328,7 @@ def fit_bit_model(counts: DataFrame, size: int) -> BitModel:
         weights += np.frombuffer(row["weights"]).reshape(weights.shape) * own[:, None]
         observed += np.frombuffer(row["observed"]).reshape(observed.shape)
     refined = (observed[:, 1] / observed.sum(axis=1)).reshape(GATES, STEPS)
-    sent.unpersist()
+    sent.destroy()
     return BitModel(tables, weights / mass[:, None], np.clip(refined, 1e-5, 1 - 1e-5))
 
 
@@ -320,7 +343,7 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), trained.alias("trained"))
     volume = texts.where("trained").agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    size = 1 << min(MOST_BITS, max(LEAST_BITS, int(math.log2(volume)) - 2))
+    size = 1 << min(MOST_BITS, max(LEAST_BITS, int(math.log2(volume))))
     counts = stored(summed_counts(gather_counts(texts.where("trained").select("text")), size), "context-counts")
     model = fit_bit_model(counts, size)
 
@@ -342,11 +365,11 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
     head = known.where(F.col("n") >= F.lit(float(least))).toArrow()
     order = np.argsort(head["word"].to_numpy().view(np.uint64))
     words_of_head = head["word"].to_numpy().view(np.uint64)[order], head["n"].to_numpy()[order]
-    sent = spark.sparkContext.broadcast((model, words_of_head))
+    sent, name = spark.sparkContext.broadcast((model, words_of_head)), uuid.uuid4().hex
 
     def score(batches):
         model, (head, head_counts) = sent.value
-        byte_scores = Remembered(model)
+        byte_scores = Remembered.of(name, model)
         for batch in batches:
             for part in slices(batch.column(1)):
                 n = len(part.bounds) - 1
