@@ -10,9 +10,10 @@ piece finds its sequence by arithmetic.
 
 from __future__ import annotations
 
-import os
 import zlib
+from array import array
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,23 +40,27 @@ CLASS_TOKENS = 8
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
-def text_encoder(tokenizer_path: str) -> Callable[[list[str]], list[bytes]]:
-    """Texts to token ids (little-endian, 32 bits each).  Pieces repeat far
-    more often than texts, so each is encoded once and remembered."""
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    known: dict[str, bytes] = {}
+class EncodedPieces(dict):
+    """Token ids (little-endian, 32 bits each) of pieces met so far.  Pieces
+    repeat far more often than texts, so each is encoded once."""
 
-    def encode(texts: list[str]) -> list[bytes]:
-        split = [PIECES.findall(t) for t in texts]
-        new = list(set().union(*split) - known.keys())
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set().union(*split))
-        for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+    def __init__(self, tokenizer_path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
 
-    return encode
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        self[piece] = found = ids.tobytes()
+        return found
+
+
+@cache
+def text_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
+    """Encodes a text; a worker keeps it from task to task."""
+    known = EncodedPieces(tokenizer_path)
+    return lambda text: b"".join(map(known.__getitem__, PIECES.findall(text)))
 
 
 def cut_pieces(
@@ -66,15 +71,13 @@ def cut_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = text_encoder(tokenizer_path)
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
                 rows = []
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), encode(texts)):
-                    ids += end
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = encode(text or "") + end
                     n = len(ids) // 4
                     for start in range(0, n, capacity):
                         piece = ids[4 * start : 4 * (start + capacity)]

@@ -70,7 +70,7 @@ def tokenizer_path():
 def test_remembered_pieces_give_the_tokenizers_ids(tokenizer_path):
     texts = ["", "It's  a\n\n test  of \x1c spaces\t\tand ünï 12 345!?  ", "a" * 5000, "\U0001f600 日本語 'll 'LL", "\x85 x 　y"]
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    got = [np.frombuffer(b, "<u4").tolist() for b in text_encoder(tokenizer_path)(texts)]
+    got = [np.frombuffer(text_encoder(tokenizer_path)(t), "<u4").tolist() for t in texts]
     assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
