@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.llm.exact_dedup import without_exact_copies
@@ -20,17 +20,19 @@ from sitewatch.llm.queries import TOXIC_FROM
 from sitewatch.llm.tables import lookup_side, read, stored
 from sitewatch.llm.toxicity import fit_toxicity, score_toxicity
 
-ROW_KEY = F.xxhash64("doc_id", "text")
+
+def row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("key")
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is in ``keys`` (column ``key``)."""
-    rows = docs.select(F.struct("*").alias("row"), ROW_KEY.alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), row_key())
     return rows.join(lookup_side(keys), "key", "left_anti").select("row.*")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(ROW_KEY.alias("key"), "doc_id", "text")
+    return docs.select(row_key(), "doc_id", "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = near_copy_groups(keyed(docs), id_col="key").select(F.col("doc_id").alias("key"), "component_id")
     grouped = groups.where("component_id != key").select("component_id").distinct()
     members = stored(groups.join(grouped, "component_id", "left_semi"), "near-copy-members")
-    ids = docs.select(ROW_KEY.alias("key"), "doc_id").join(lookup_side(members), "key")
+    ids = docs.select(row_key(), "doc_id").join(lookup_side(members), "key")
     first = ids.groupBy("component_id").agg(F.min(F.struct("doc_id", "key"))["key"].alias("first"))
     dropped = members.join(first, "component_id").where("key != first").select("key")
     return without(docs, stored(dropped.distinct(), "near-copies-dropped"))
