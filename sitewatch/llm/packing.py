@@ -12,55 +12,79 @@ from __future__ import annotations
 
 import zlib
 from array import array
-from collections.abc import Callable
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from sitewatch.llm.tables import stored
+from sitewatch.llm.text import Slice, slices
 from sitewatch.operators.sequence import sequence_within
 
-#: Pieces into which byte-level vocabularies of this kind split a text before
-#: merging bytes; no token crosses from one to the next.
-PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-#: Encoded pieces that a task remembers before it starts anew.
-REMEMBERED = 1_000_000
-TEXTS_AT_ONCE = 64
+_BYTES = np.arange(256)
+#: Byte-level vocabularies of this kind never join a blank or line feed to what
+#: precedes it when a word follows, so a text may be cut there.
+CUT_BEFORE = (_BYTES == 0x20) | (_BYTES == 0x0A)
+#: First bytes of such words: not of controls, of white space beyond ASCII, or
+#: of special tokens like ``<|endoftext|>``.
+CUT_WITHIN = (_BYTES > 0x20) & (_BYTES != 0x7F) & ~np.isin(_BYTES, [0x3C, 0xC2, 0xE1, 0xE2, 0xE3])
+#: Encoded chunks that a worker remembers before it starts anew, and the
+#: longest of them in bytes.
+REMEMBERED, LONGEST = 1_000_000, 64
+ENCODED_AT_ONCE = 4096
 #: Lengths that differ by less than this share a class of the linear program.
 CLASS_TOKENS = 8
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
-class EncodedPieces(dict):
-    """Token ids (little-endian, 32 bits each) of pieces met so far.  Pieces
+class TextEncoder:
+    """Token ids of whole texts.  They are cut into chunks, mostly words, which
     repeat far more often than texts, so each is encoded once."""
 
     def __init__(self, tokenizer_path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        self[piece] = found = ids.tobytes()
-        return found
+        self.known: dict[bytes, bytes] = {}
+
+    def chunk_ids(self, chunks: list[bytes]) -> list[bytes]:
+        """Ids (32 bits each) of distinct chunks."""
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        new, fresh = [c for c in chunks if c not in self.known], {}
+        for first in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[first : first + ENCODED_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
+            fresh |= {c: array("I", e.ids).tobytes() for c, e in zip(part, found)}
+        ids = [fresh[c] if c in fresh else self.known[c] for c in chunks]
+        self.known |= {c: i for c, i in fresh.items() if len(c) <= LONGEST}
+        return ids
+
+    def __call__(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a slice, and where those of each start."""
+        n = len(part.data)
+        cut = np.zeros(n + 1, bool)
+        cut[: n - 1] = CUT_BEFORE[part.data[:-1]] & CUT_WITHIN[part.data[1:]]
+        cut[part.bounds] = True
+        cuts = np.flatnonzero(cut)
+        chunks = pa.Array.from_buffers(
+            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(part.data)]
+        ).dictionary_encode()
+        known = self.chunk_ids(chunks.dictionary.to_pylist())
+        pool, chunk = np.frombuffer(b"".join(known), np.uint32), chunks.indices.to_numpy()
+        length = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts = np.cumsum(length) - length
+        upto = np.concatenate(([0], np.cumsum(length[chunk])))
+        ids = pool[np.repeat(starts[chunk] - upto[:-1], length[chunk]) + np.arange(upto[-1])]
+        return ids, upto[np.searchsorted(cuts, part.bounds)]
 
 
 @cache
-def text_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
-    """Encodes a text; a worker keeps it from task to task."""
-    known = EncodedPieces(tokenizer_path)
-    return lambda text: b"".join(map(known.__getitem__, PIECES.findall(text)))
+def text_encoder(tokenizer_path: str) -> TextEncoder:
+    """The encoder that a worker keeps from task to task."""
+    return TextEncoder(tokenizer_path)
 
 
 def cut_pieces(
@@ -68,20 +92,18 @@ def cut_pieces(
 ) -> DataFrame:
     """The token pieces of every document: full sequences and a rest.  A null
     or empty text is the end token alone."""
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
         encode = text_encoder(tokenizer_path)
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(first, TEXTS_AT_ONCE)
+            for part in slices(batch.column(1), lower=False):
+                ids, bounds = encode(part)
                 rows = []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encode(text or "") + end
-                    n = len(ids) // 4
-                    for start in range(0, n, capacity):
-                        piece = ids[4 * start : 4 * (start + capacity)]
-                        rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), n))
+                for i, doc_id in enumerate(batch.column(0).slice(part.first, len(bounds) - 1).to_pylist()):
+                    own = np.append(ids[bounds[i] : bounds[i + 1]], end_id).astype("<u4")
+                    for start in range(0, len(own), capacity):
+                        piece = own[start : start + capacity]
+                        rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(own)))
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 

@@ -32,7 +32,7 @@ _powers: dict[int, np.ndarray] = {}
 
 class Slice(NamedTuple):
     first: int  # row of the batch with which the slice starts
-    data: np.ndarray  # the bytes of its texts, lower-cased
+    data: np.ndarray  # the bytes of its texts
     bounds: np.ndarray  # where each text starts; one more entry than texts
 
 
@@ -42,8 +42,9 @@ class Words(NamedTuple):
     row: np.ndarray  # text within the slice
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Slices of about ``limit`` bytes; a null counts as an empty text."""
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, lower: bool = True) -> Iterator[Slice]:
+    """Slices of about ``limit`` bytes, with A-Z as a-z unless told otherwise;
+    a null counts as an empty text."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
         return
@@ -54,7 +55,8 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
         last = min(last, len(texts))
-        yield Slice(first, LOWER[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first])
+        own = data[offsets[first] : offsets[last]]
+        yield Slice(first, LOWER[own] if lower else own, offsets[first : last + 1] - offsets[first])
         first = last
 
 

@@ -1,16 +1,19 @@
 """Sharding, mixing and packing: laws that their results keep."""
 
+import itertools
 import os
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from sitewatch.llm.mixing import mix_sources, mixed_documents
 from sitewatch.llm.packing import cutting_patterns, pack_documents, text_encoder
 from sitewatch.llm.sharding import assign_shards
+from sitewatch.llm.text import slices
 
 DOCS = "doc_id bigint, text string, source string, size string, h string"
 
@@ -67,11 +70,16 @@ def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_remembered_pieces_give_the_tokenizers_ids(tokenizer_path):
+def test_remembered_chunks_give_the_tokenizers_ids(tokenizer_path):
     texts = ["", "It's  a\n\n test  of \x1c spaces\t\tand ünï 12 345!?  ", "a" * 5000, "\U0001f600 日本語 'll 'LL", "\x85 x 　y"]
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    got = [np.frombuffer(text_encoder(tokenizer_path)(t), "<u4").tolist() for t in texts]
-    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    wanted = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for _ in range(2):  # met for the first time, then remembered
+        got = []
+        for part in slices(pa.array(texts), 1000, lower=False):
+            ids, bounds = text_encoder(tokenizer_path)(part)
+            got += [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+        assert got == wanted
 
 
 def test_packing_round_trip(spark, tokenizer_path):
