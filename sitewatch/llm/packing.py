@@ -32,10 +32,12 @@ CUT_BEFORE = (_BYTES == 0x20) | (_BYTES == 0x0A)
 #: First bytes of such words: not of controls, of white space beyond ASCII, or
 #: of special tokens like ``<|endoftext|>``.
 CUT_WITHIN = (_BYTES > 0x20) & (_BYTES != 0x7F) & ~np.isin(_BYTES, [0x3C, 0xC2, 0xE1, 0xE2, 0xE3])
-#: Encoded chunks that a worker remembers before it starts anew, and the
-#: longest of them in bytes.
-REMEMBERED, LONGEST = 1_000_000, 64
-ENCODED_AT_ONCE = 4096
+#: Nor do they join a letter to the mark that ends a word.
+LETTER = (_BYTES < 0x80) & np.array([chr(b).isalpha() for b in _BYTES])
+MARK = np.isin(_BYTES, list(b".,;:!?"))
+#: Encoded chunks that a worker remembers before it forgets those not met
+#: lately, and the longest of them in bytes.
+REMEMBERED, LONGEST = 500_000, 64
 #: Lengths that differ by less than this share a class of the linear program.
 CLASS_TOKENS = 8
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -48,31 +50,32 @@ class TextEncoder:
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.known: dict[bytes, bytes] = {}
-
-    def chunk_ids(self, chunks: list[bytes]) -> list[bytes]:
-        """Ids (32 bits each) of distinct chunks."""
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        new, fresh = [c for c in chunks if c not in self.known], {}
-        for first in range(0, len(new), ENCODED_AT_ONCE):
-            part = new[first : first + ENCODED_AT_ONCE]
-            found = self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
-            fresh |= {c: array("I", e.ids).tobytes() for c, e in zip(part, found)}
-        ids = [fresh[c] if c in fresh else self.known[c] for c in chunks]
-        self.known |= {c: i for c, i in fresh.items() if len(c) <= LONGEST}
+        self.older: dict[bytes, bytes] = {}
+
+    def encoded(self, chunk: bytes) -> bytes:
+        """Ids (32 bits each) of a chunk that was not met lately."""
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = array("I", self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
+        if len(chunk) <= LONGEST:
+            if len(self.known) >= REMEMBERED:
+                self.known, self.older = {}, self.known
+            self.known[chunk] = ids
         return ids
 
     def __call__(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a slice, and where those of each start."""
         n = len(part.data)
         cut = np.zeros(n + 1, bool)
-        cut[: n - 1] = CUT_BEFORE[part.data[:-1]] & CUT_WITHIN[part.data[1:]]
+        before, after = part.data[:-1], part.data[1:]
+        cut[: n - 1] = CUT_BEFORE[before] & CUT_WITHIN[after]
+        cut[1:n] |= LETTER[before] & MARK[after]
         cut[part.bounds] = True
         cuts = np.flatnonzero(cut)
         chunks = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(part.data)]
         ).dictionary_encode()
-        known = self.chunk_ids(chunks.dictionary.to_pylist())
+        known = [self.known.get(c) or self.encoded(c) for c in chunks.dictionary.to_pylist()]
         pool, chunk = np.frombuffer(b"".join(known), np.uint32), chunks.indices.to_numpy()
         length = np.fromiter(map(len, known), np.int64, len(known)) // 4
         starts = np.cumsum(length) - length
