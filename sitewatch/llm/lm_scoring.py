@@ -42,7 +42,7 @@ REMEMBERED_BITS = 22
 NODES_A_CODE = 2
 PRIOR = 0.05
 GATES, STEPS = 128, 33
-BATCH = 2048
+BATCH = 1 << 14
 FADING = 0.9
 COUNT_SCHEMA = "kind int, part int, keys binary, counts binary"
 WORDS_KIND = 0
