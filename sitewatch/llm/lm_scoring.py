@@ -31,18 +31,22 @@ WITHIN_WORD = 6  # the bytes since the last blank, seven at most
 ORDERS = (1, 2, 3, 4, 5, WITHIN_WORD, 7)  # context lengths in bytes, but for this one
 ACROSS = 5  # a context reaches this far, and beyond it only to the start of its word
 END = 0x0A  # never within a text, where white space is a blank
-SLICES = 16
+#: Slices of the context space, each summed by one task: one for every so many
+#: bytes of training text, in powers of two.
+SLICE_TEXT, LEAST_SLICES, MOST_SLICES = 1 << 23, 16, 1 << 16
 #: Slots of one order's table; grows with the training text up to 2^MOST_BITS
 #: (two bytes each), which bounds what every executor receives.
 LEAST_BITS, MOST_BITS = 14, 22
 #: Word counts kept in memory by every task; rarer words are joined.
 HEAD_WORDS = 500_000
-GATHERED = 4_000_000
+GATHERED = 3_000_000
 REMEMBERED_BITS = 22
 NODES_A_CODE = 2
 PRIOR = 0.05
 GATES, STEPS = 128, 33
 BATCH = 1 << 14
+#: Tasks that learn weights; each sends 76 KB to the driver.
+LEARNERS = 1024
 FADING = 0.9
 COUNT_SCHEMA = "kind int, part int, keys binary, counts binary"
 WORDS_KIND = 0
@@ -56,7 +60,7 @@ LEVELS = np.where(np.arange(256) <= 32, np.arange(256), np.round(32 * 1.07 ** (n
 
 
 class BitModel(NamedTuple):
-    tables: list[np.ndarray]  # per order and slot: levels of 0 (high byte) and 1 (low byte)
+    tables: list[np.ndarray]  # per order, slice and slot: levels of 0 (high byte) and 1 (low byte)
     weights: np.ndarray  # per gate: one weight per order
     refined: np.ndarray  # per gate and step of the mixed value: probability of 1
 
@@ -109,18 +113,23 @@ def context_hash(codes: np.ndarray, order: int) -> np.ndarray:
     return mixed((reduced(codes, order) >> np.uint64(8)) * np.uint64(8) + np.uint64(order))
 
 
-def slots(context: np.ndarray, node: np.ndarray, size: int) -> np.ndarray:
-    """Slot of a context's tree node within tables of ``size`` slots, of
-    which each slice of the contexts has its own range."""
-    own = np.uint64(size // SLICES)
+def slice_of(place: np.ndarray, n_slices: int) -> np.ndarray:
+    """The slice (of a power of two, from 2 up) in which a hash value falls."""
+    return place >> np.uint64(65 - n_slices.bit_length())
+
+
+def slots(context: np.ndarray, node: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Slot of a context's tree node, counted through a table of slices by
+    slots (both powers of two)."""
+    n_slices, own = shape
     within = ((context ^ (node * _NODE)) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(24)
-    return (context >> np.uint64(60)) * own + within % own
+    return slice_of(context, n_slices) * np.uint64(own) + (within & np.uint64(own - 1))
 
 
-def table_slice(codes: np.ndarray, counts: np.ndarray, order: int, size: int) -> np.ndarray:
-    """The range of an order's table that holds the given contexts: the most
+def table_slice(codes: np.ndarray, counts: np.ndarray, order: int, shape: tuple[int, int]) -> np.ndarray:
+    """The slice of an order's table that holds the given contexts: the most
     frequent ones that fit without crowding the slots."""
-    own = size // SLICES
+    own = shape[1]
     if len(codes) > own // NODES_A_CODE:
         frequent = np.argpartition(-counts, own // NODES_A_CODE)[: own // NODES_A_CODE]
         codes, counts = codes[frequent], counts[frequent]
@@ -128,7 +137,7 @@ def table_slice(codes: np.ndarray, counts: np.ndarray, order: int, size: int) ->
     seen, byte, node = np.zeros(2 * own), codes & np.uint64(255), np.ones(len(codes), np.uint64)
     for shift in range(7, -1, -1):
         bit = (byte >> np.uint64(shift)) & np.uint64(1)
-        at = (slots(context, node, size) % np.uint64(own)) * np.uint64(2) + bit
+        at = (slots(context, node, shape) & np.uint64(own - 1)) * np.uint64(2) + bit
         seen += np.bincount(at.astype(np.int64), weights=counts, minlength=2 * own)
         node = node * np.uint64(2) + bit
     level = np.minimum(np.searchsorted(LEVELS, seen), 255).astype(np.uint16)
@@ -156,7 +165,7 @@ def predictions(tables: list[np.ndarray], codes: np.ndarray, left_out: bool = Fa
     for shift in range(7, -1, -1):
         bit = ((byte >> np.uint64(shift)) & np.uint64(1)).astype(np.int64)
         view = (bit + 1) * (1 << 16) if left_out else 0
-        entries = [t[slots(c, node, len(t)).astype(np.int64)].astype(np.int64) + view for c, t in zip(contexts, tables)]
+        entries = [t.ravel()[slots(c, node, t.shape).astype(np.int64)].astype(np.int64) + view for c, t in zip(contexts, tables)]
         inputs = np.stack([value.ravel()[e] for e in entries], axis=1)
         gate = (long.ravel()[entries[-1]] * 4 + short.ravel()[entries[-2]]) * 8 + shift
         yield bit, inputs, gate.astype(np.int64)
@@ -231,35 +240,32 @@ class Remembered:
         return result
 
 
-def gather_counts(texts: DataFrame) -> DataFrame:
+def gather_counts(texts: DataFrame, n_slices: int) -> DataFrame:
     """Counts of words and of bytes after each context, by kind and slice."""
+    schema = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+
+    def by_slice(kind, keys, place, counts):
+        part = slice_of(place, n_slices).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        keys, counts = keys[order], counts[order].astype(np.uint32)
+        found, first = np.unique(part[order], return_index=True)
+        rows = [
+            {"kind": kind, "part": p, "keys": keys[a:b].tobytes(), "counts": counts[a:b].tobytes()}
+            for p, a, b in zip(found.tolist(), first, np.append(first[1:], len(keys)))
+        ]
+        return pa.RecordBatch.from_pylist(rows, schema)
+
+    def handed_on(grams, hashes):
+        keys, counts = merge_runs(*(np.concatenate(x) for x in zip(*hashes)))
+        yield by_slice(WORDS_KIND, keys, keys, counts)
+        codes, counts = merge_runs(*(np.concatenate(x) for x in zip(*grams)))
+        grams.clear()
+        for order in ORDERS:  # one at a time, as each is as large as what was gathered
+            own, n = (codes, counts) if order == max(ORDERS) else merge_runs(reduced(codes, order), counts)
+            yield by_slice(order, own, context_hash(own, order), n)
 
     def gather(batches):
         grams, hashes, held = [], [], 0
-
-        def handed_on():
-            keys, counts = (np.concatenate(x) for x in zip(*hashes))
-            kinds = [(WORDS_KIND, keys, keys, counts)]
-            codes, counts = (np.concatenate(x) for x in zip(*grams))
-            longest = merge_runs(codes, counts)
-            for order in ORDERS:
-                codes, counts = longest if order == max(ORDERS) else merge_runs(reduced(longest[0], order), longest[1])
-                kinds.append((order, codes, context_hash(codes, order), counts))
-            rows = []
-            for kind, keys, place, counts in kinds:
-                if kind == WORDS_KIND:
-                    keys, counts = merge_runs(keys, counts)
-                    place = keys
-                part = (place >> np.uint64(60)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                bounds = np.searchsorted(part[order], np.arange(SLICES + 1))
-                for p in range(SLICES):
-                    mine = order[bounds[p] : bounds[p + 1]]
-                    if len(mine):
-                        rows.append({"kind": kind, "part": p, "keys": keys[mine].tobytes(), "counts": counts[mine].astype(np.uint32).tobytes()})
-            schema = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-            return pa.RecordBatch.from_pylist(rows, schema)
-
         for batch in batches:
             for part in slices(batch.column(0)):
                 codes, _ = byte_stream(part)
@@ -269,23 +275,23 @@ def gather_counts(texts: DataFrame) -> DataFrame:
                 hashes.append(np.unique(found, return_counts=True))
                 held += len(grams[-1][0]) + len(hashes[-1][0])
             if held >= GATHERED:
-                yield handed_on()
+                yield from handed_on(grams, hashes)
                 grams, hashes, held = [], [], 0
         if held:
-            yield handed_on()
+            yield from handed_on(grams, hashes)
 
     return texts.mapInArrow(gather, COUNT_SCHEMA)
 
 
-def summed_counts(counts: DataFrame, size: int) -> DataFrame:
+def summed_counts(counts: DataFrame, shape: tuple[int, int]) -> DataFrame:
     """One row per kind and slice: summed counts (of words and of the longest
-    contexts) and, for contexts, their range of the table."""
+    contexts) and, for contexts, their slice of the table."""
 
     def merge(table: pa.Table) -> pa.Table:
         kind = table["kind"][0].as_py()
         keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.uint32)))
         keys, counts = merge_runs(keys, counts.astype(np.int64))
-        seen = b"" if kind == WORDS_KIND else table_slice(keys, counts, kind, size).tobytes()
+        seen = b"" if kind == WORDS_KIND else table_slice(keys, counts, kind, shape).tobytes()
         if kind not in (WORDS_KIND, max(ORDERS)):
             keys, counts = keys[:0], counts[:0]
         return pa.table(
@@ -301,31 +307,32 @@ def summed_counts(counts: DataFrame, size: int) -> DataFrame:
     return counts.groupBy("kind", "part").applyInArrow(merge, COUNT_SCHEMA + ", seen binary")
 
 
-def fit_bit_model(counts: DataFrame, size: int) -> BitModel:
+def fit_bit_model(counts: DataFrame, shape: tuple[int, int]) -> BitModel:
     """Tables, mixing weights and refinement from :func:`summed_counts`."""
     spark = counts.sparkSession
-    tables = [np.zeros(size, np.uint16) for _ in ORDERS]
+    tables = [np.zeros(shape, np.uint16) for _ in ORDERS]
     for row in counts.where(F.col("kind") != WORDS_KIND).select("kind", "part", "seen").toLocalIterator():
-        own = size // SLICES
-        tables[ORDERS.index(row["kind"])][row["part"] * own : (row["part"] + 1) * own] = np.frombuffer(row["seen"], np.uint16)
+        tables[ORDERS.index(row["kind"])][row["part"]] = np.frombuffer(row["seen"], np.uint16)
     sent = spark.sparkContext.broadcast(tables)
 
     def learn(batches):
+        total = [np.zeros((GATES, len(ORDERS))), np.zeros(GATES), np.zeros((GATES * STEPS, 2))]
         for batch in batches:
-            for keys, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = learn_mixing(sent.value, np.frombuffer(keys, np.uint64), np.frombuffer(seen, np.int64))
-                yield pa.RecordBatch.from_pydict({n: [x.tobytes()] for n, x in zip(("weights", "mass", "observed"), found)})
+            for keys, seen in zip(batch.column(0), batch.column(1)):
+                keys, seen = np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(seen.as_buffer(), np.int64)
+                weights, mass, observed = learn_mixing(sent.value, keys, seen)
+                total = [a + b for a, b in zip(total, (weights * mass[:, None], mass, observed))]
+        yield pa.RecordBatch.from_pydict({n: [x.tobytes()] for n, x in zip(("weights", "mass", "observed"), total)})
 
-    longest = counts.where(F.col("kind") == max(ORDERS)).select("keys", "counts").repartition(SLICES)
+    longest = counts.where(F.col("kind") == max(ORDERS)).select("keys", "counts").repartition(min(shape[0], LEARNERS))
     rows = longest.mapInArrow(learn, "weights binary, mass binary, observed binary").collect()
     mass = np.full(GATES, 1e-9)
     weights = np.full((GATES, len(ORDERS)), 1e-9 / len(ORDERS))
     center = 1 / (1 + np.exp(-(np.arange(STEPS) - STEPS // 2) / 2))
     observed = np.tile(np.column_stack([1 - center, center]) * 2, (GATES, 1))
     for row in rows:
-        own = np.frombuffer(row["mass"])
-        mass += own
-        weights += np.frombuffer(row["weights"]).reshape(weights.shape) * own[:, None]
+        mass += np.frombuffer(row["mass"])
+        weights += np.frombuffer(row["weights"]).reshape(weights.shape)
         observed += np.frombuffer(row["observed"]).reshape(observed.shape)
     refined = (observed[:, 1] / observed.sum(axis=1)).reshape(GATES, STEPS)
     sent.destroy()
@@ -344,8 +351,10 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), trained.alias("trained"))
     volume = texts.where("trained").agg(F.sum(F.octet_length("text"))).first()[0] or 1
     size = 1 << min(MOST_BITS, max(LEAST_BITS, int(math.log2(volume))))
-    counts = stored(summed_counts(gather_counts(texts.where("trained").select("text")), size), "context-counts")
-    model = fit_bit_model(counts, size)
+    n_slices = min(MOST_SLICES, max(LEAST_SLICES, 1 << (int(volume) // SLICE_TEXT).bit_length()))
+    shape = (n_slices, size // n_slices)
+    counts = stored(summed_counts(gather_counts(texts.where("trained").select("text"), n_slices), shape), "context-counts")
+    model = fit_bit_model(counts, shape)
 
     def listed(batches):
         for batch in batches:
