@@ -39,7 +39,9 @@ SLICE_TEXT, LEAST_SLICES, MOST_SLICES = 1 << 23, 16, 1 << 16
 LEAST_BITS, MOST_BITS = 14, 22
 #: Word counts kept in memory by every task; rarer words are joined.
 HEAD_WORDS = 500_000
-GATHERED = 3_000_000
+#: Counts that a task gathers before it merges them; it hands them on when half
+#: as many are left.
+GATHERED = 2_000_000
 REMEMBERED_BITS = 22
 NODES_A_CODE = 2
 PRIOR = 0.05
@@ -240,6 +242,10 @@ class Remembered:
         return result
 
 
+def merged_runs(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return merge_runs(*(np.concatenate(x) for x in zip(*runs)))
+
+
 def gather_counts(texts: DataFrame, n_slices: int) -> DataFrame:
     """Counts of words and of bytes after each context, by kind and slice."""
     schema = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -256,9 +262,9 @@ def gather_counts(texts: DataFrame, n_slices: int) -> DataFrame:
         return pa.RecordBatch.from_pylist(rows, schema)
 
     def handed_on(grams, hashes):
-        keys, counts = merge_runs(*(np.concatenate(x) for x in zip(*hashes)))
+        keys, counts = merged_runs(hashes)
         yield by_slice(WORDS_KIND, keys, keys, counts)
-        codes, counts = merge_runs(*(np.concatenate(x) for x in zip(*grams)))
+        codes, counts = merged_runs(grams)
         grams.clear()
         for order in ORDERS:  # one at a time, as each is as large as what was gathered
             own, n = (codes, counts) if order == max(ORDERS) else merge_runs(reduced(codes, order), counts)
@@ -274,9 +280,12 @@ def gather_counts(texts: DataFrame, n_slices: int) -> DataFrame:
                 found = np.append(word_hashes(part, at), np.full(len(part.bounds) - 1, END_WORD))
                 hashes.append(np.unique(found, return_counts=True))
                 held += len(grams[-1][0]) + len(hashes[-1][0])
-            if held >= GATHERED:
-                yield from handed_on(grams, hashes)
-                grams, hashes, held = [], [], 0
+                if held >= GATHERED:
+                    grams, hashes = [merged_runs(grams)], [merged_runs(hashes)]
+                    held = len(grams[0][0]) + len(hashes[0][0])
+                    if held >= GATHERED // 2:
+                        yield from handed_on(grams, hashes)
+                        grams, hashes, held = [], [], 0
         if held:
             yield from handed_on(grams, hashes)
 
