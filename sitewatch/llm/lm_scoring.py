@@ -70,33 +70,35 @@ class BitModel(NamedTuple):
 def byte_stream(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """The bytes to predict, each as the low byte of a number whose next bytes
     are its context, and the text of each."""
-    n = len(part.bounds) - 1
-    blank = WHITE_SPACE[part.data]
-    row = np.repeat(np.arange(n), np.diff(part.bounds))
+    n, pad = len(part.bounds) - 1, max(ORDERS)
+    keep = ~WHITE_SPACE[part.data]
+    before = np.concatenate(([0], np.cumsum(keep)))
     # A blank counts where it ends a stretch and a word came before and follows.
-    follows = np.zeros(len(blank), bool)
-    follows[:-1] = ~blank[1:] & (row[1:] == row[:-1])
-    before = np.concatenate(([0], np.cumsum(~blank)))
-    keep = ~blank | (follows & (before[:-1] > before[part.bounds[row]]))
-    data, row = np.where(blank, 0x20, part.data)[keep].astype(np.uint64), row[keep]
-    lengths = np.bincount(row, minlength=n)
+    starts = np.zeros(len(keep) + 1, bool)
+    starts[part.bounds] = True
+    last = np.flatnonzero(~keep[:-1] & keep[1:] & ~starts[1:-1])
+    text = np.searchsorted(part.bounds, last, side="right") - 1
+    last = last[before[last] > before[part.bounds[text]]]
+    data = part.data.copy()
+    data[last] = 0x20
+    keep[last] = True
+    lengths = np.diff(np.concatenate(([0], np.cumsum(keep)))[part.bounds])
     # Every text starts after end marks and ends with one.
-    pad = max(ORDERS)
-    starts = np.arange(n) * (pad + 1) + np.concatenate(([0], np.cumsum(lengths)[:-1])).astype(np.int64)
-    stream = np.full(len(data) + n * (pad + 1), END, np.uint64)
-    stream[np.arange(len(data)) + (row + 1) * (pad + 1) - 1] = data
-    codes = stream.copy()
-    length = np.full(len(stream), pad)
+    first = np.arange(n) * (pad + 1) + np.concatenate(([0], np.cumsum(lengths)[:-1])).astype(np.int64)
+    wanted = np.ones(len(last) + int(before[-1]) + n * (pad + 1), bool)
+    wanted[(first[:, None] + np.arange(pad)).ravel()] = False
+    inner = wanted.copy()
+    inner[first + pad + lengths] = False
+    stream = np.full(len(wanted) + pad, END, np.uint8)  # with end marks before the first text's
+    stream[pad:][inner] = data[keep]
+    # The eight bytes up to each one, read as a number.
+    codes = np.ndarray(len(wanted), ">u8", stream, strides=(1,)).astype(np.uint64)
     gap = (stream == 0x20) | (stream == END)
-    for k in range(pad, 0, -1):
-        codes[k:] |= stream[:-k] << np.uint64(8 * k)
+    near = np.zeros(len(wanted), bool)
+    for k in range(1, pad):
+        near |= gap[pad - k : len(gap) - k]
         if k >= ACROSS:
-            length[k:][gap[:-k]] = k
-        else:
-            length[k:][gap[:-k]] = ACROSS
-    codes &= np.array([(1 << 8 * (k + 1)) - 1 for k in range(pad + 1)], np.uint64)[length]
-    wanted = np.ones(len(stream), bool)
-    wanted[(starts[:, None] + np.arange(pad)).ravel()] = False
+            codes &= np.where(near, np.uint64((1 << 8 * (k + 1)) - 1), ~np.uint64(0))
     return codes[wanted], np.repeat(np.arange(n), lengths + 1)
 
 
