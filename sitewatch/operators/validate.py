@@ -198,3 +198,22 @@ def rejection_summary(rejected: DataFrame) -> DataFrame:
     return exploded.groupBy("source", "ingestion_batch_id", "flag").agg(
         F.count(F.lit(1)).alias("rejected_rows")
     )
+
+
+def required_field_impact(classified: DataFrame) -> DataFrame:
+    """Per required field: rejected rows failing on it, and what would be
+    recovered if it were optional: rows failing on nothing else, and the
+    documents and sites that no valid row has."""
+    failing = F.transform(rejection_flags(F.col("rejection_reason")), lambda f: F.regexp_replace(f, "_(null|invalid)$", ""))
+    failed = classified.where(~F.col("is_valid")).withColumn("failing", failing)
+    failed = failed.select("doc_ref", "oms_location_id", (F.size("failing") == 1).alias("alone"), F.explode("failing").alias("field"))
+    impact = failed.groupBy("field").agg(
+        F.count(F.lit(1)).alias("rejected_rows"), F.count_if("alone").alias("recovered_rows")
+    )
+    for key, name in (("doc_ref", "recovered_documents"), ("oms_location_id", "recovered_sites")):
+        known = classified.where("is_valid").select(key).distinct()
+        new = failed.where("alone").where(F.col(key).isNotNull()).select("field", key).distinct().join(known, key, "left_anti")
+        impact = impact.join(new.groupBy("field").agg(F.count(F.lit(1)).alias(name)), "field", "left")
+    required = [*REQUIRED_TEXT_FIELDS, "inspection_end_date", "issue_date"]
+    fields = classified.sparkSession.createDataFrame([(f,) for f in required], "field string")
+    return fields.join(impact, "field", "left").na.fill(0)

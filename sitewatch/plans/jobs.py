@@ -102,6 +102,11 @@ def field_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw.field_fill_rates(History(spark, base_dir).inputs.export_rows)
 
 
+def required_field_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What making each required field optional would recover."""
+    return validate.required_field_impact(History(spark, base_dir).classified)
+
+
 # --- raw history ------------------------------------------------------------
 
 
@@ -259,6 +264,12 @@ def registry_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.registry_enrichment(h.registry, h.matches, h.documents, lifecycle.open_episodes(h.events))
 
 
+def certificate_expiry_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry sites whose latest certificate is more than three years old."""
+    h = History(spark, base_dir)
+    return views.overdue_certificates(h.registry, h.matches, h.documents, h.as_of())
+
+
 # --- alerts -----------------------------------------------------------------
 
 
@@ -296,6 +307,12 @@ def ncr_update_tracking(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.update_tracking(alerts.first_alerts(h.bronze), h.documents)
 
 
+def alert_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time from landing to delivery of the alerts of each batch."""
+    h = History(spark, base_dir)
+    return alerts.alert_latency(alerts.first_alerts(h.bronze), h.batches_with_rows, h.inputs.delivery_log)
+
+
 # --- lifecycle --------------------------------------------------------------
 
 
@@ -356,6 +373,12 @@ def client_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return clients.client_timeline(h.events, h.inputs.subscriptions)
 
 
+def client_reinstatement_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each client may have a followed site recommended again."""
+    h = History(spark, base_dir)
+    return clients.reinstatement_dates(h.events, h.inputs.subscriptions, h.as_of())
+
+
 # --- history ----------------------------------------------------------------
 
 RETENTION_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
@@ -388,6 +411,12 @@ def site_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.name_conflicts(History(spark, base_dir).bronze)
 
 
+def site_rename_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Renames of sites across exports and whether the registry followed."""
+    h = History(spark, base_dir)
+    return history.renames_in_registry(history.site_renames(h.bronze), h.matches, h.registry)
+
+
 def high_water_filter(spark: SparkSession, base_dir: str, batch_id: str | None = None) -> DataFrame:
     """Rows of a batch updated at or after the source's high-water mark (by
     default the newest ``eu_register`` batch)."""
