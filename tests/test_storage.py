@@ -1,5 +1,6 @@
 """Replays leave maintained tables unchanged."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -41,6 +42,19 @@ def test_pipeline_replay_leaves_tables_unchanged(spark, small_dir):
     assert alerts.groupBy("source_document_id").count().where(F.col("count") > 1).count() == 0
 
 
+def test_pipeline_loads_batches_added_to_the_history(spark, small_dir):
+    folder, warehouse = (tempfile.mkdtemp(prefix=f"sitewatch-{name}-") for name in ("history", "run"))
+    for table in os.listdir(small_dir):
+        if table != "export_rows.parquet":
+            os.symlink(f"{small_dir}/{table}", f"{folder}/{table}")
+    history = spark.read.parquet(f"{small_dir}/export_rows.parquet")
+    last = history.agg(F.max("ingestion_batch_id")).first()[0]
+    for rows in (history.where(F.col("ingestion_batch_id") != last), history):
+        rows.write.mode("overwrite").parquet(f"{folder}/export_rows.parquet")
+        counts = {r["table_name"]: r["row_count"] for r in pipeline.run_pipeline(spark, folder, warehouse, False).collect()}
+        assert counts["raw"] == rows.count() == counts["bronze"] + counts["rejected"]
+
+
 BATCH_ROWS = "source string, ingestion_batch_id string, source_file string, row_no bigint"
 
 
