@@ -101,7 +101,7 @@ def source_thresholds(narrow: DataFrame, weights: Sequence[float], share: float,
             break
     # The boundary now holds one document; it is taken if that comes nearer.
     nearer = F.when((F.col("boundary") > 0) & (F.col("budget") * 2 >= F.col("boundary")), 1).otherwise(0)
-    return stored(state.select(*kept, (F.shiftleft("prefix", left) + nearer).alias("threshold")), "mix-thresholds")
+    return stored(state.select(*kept, F.shiftleft(F.col("prefix") + nearer, left).alias("threshold")), "mix-thresholds")
 
 
 def sized(docs: DataFrame, key: Column, text_col: str, source_col: str) -> DataFrame:

@@ -51,6 +51,14 @@ def test_mix_meets_targets(spark, docs):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_the_long_document_that_comes_nearer(spark):
+    rows = [(i, "w " * (1000 if i == 7 else 1), "mostly one") for i in range(21)] + [(50, "w " * 1000, "one")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), [1.0], share=0.75).toPandas()
+    assert mixed.set_index("doc_id")["copies"][[7, 50]].tolist() == [1, 1]
+    for _, source in mixed.groupby("source_size"):
+        assert abs((source["size"] * source["copies"]).sum() - source["target"].iloc[0]) <= 500
+
+
 def test_patterns_place_every_piece():
     rng = np.random.default_rng(2)
     # Enough small pieces to fill what the large ones leave.
