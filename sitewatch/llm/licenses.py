@@ -4,12 +4,18 @@ A text is brought into canonical form (lower case, copyright lines removed,
 equivalent spellings unified, punctuation and white space as single blanks) and
 hashed; equal digests mean the same licence.  No text is compared in part: a
 whole document or one whole line of it is a known text or is not.
+
+Short notices are listed here.  Full licences and the headers they propose for
+source files are in ``license_digests.csv``: the licence, the digest of the
+canonical form, and a word that every text of that form contains.
 """
 
 from __future__ import annotations
 
+import csv
 import re
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +46,7 @@ _DISCLAIMER = (
     "SOFTWARE."
 )
 
-#: Licence id and a text that stands for it: short notices and full licences.
+#: Licence id and a text that stands for it: short notices and two full licences.
 KNOWN_LICENSES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
@@ -74,32 +80,52 @@ KNOWN_LICENSES = [
 ]
 
 
+#: A line that says whose copyright it is.  Without a year it must name someone:
+#: licences have lines that begin with "(c)" as a list does, or "copyright notice".
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©(]*(?:"
+    r"(?i:copyright|\(c\)|©)[^\n]*\d{4}[^\n]*"
+    r"|(?i:copyright)\s*(?:(?i:\(c\)|by\b)|[©:\[<{])[^\n]*"
+    r"|©[^\n]*"
+    r"|Copyright[ \t]+(?!(?i:licen[cs]e|holder|owner|notice|law|act|and|statement|interest|disclaimer)s?\b)\p{Lu}[^\n]*"
+    r"|(?i:all rights reserved)[^\p{L}\p{N}\n]*"
+    r")$"
+)
+
+
 def canonical(text: Column) -> Column:
     """The canonical form of a licence text; null stays null."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$", " ")
+    plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
     words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     each = EQUIVALENT_SPELLINGS.items()
     return reduce(lambda out, pair: F.regexp_replace(out, rf"\b{pair[0]}\b", pair[1]), each, words)
 
 
-def anchor_pattern(known: list[tuple[str, str]]) -> str:
-    """A pattern that every text equal to a known one contains: of each known
-    text its longest word that no equivalent spelling touches."""
+def anchor(text: str) -> str:
+    """The longest word of a known text that no equivalent spelling touches:
+    every text equal to it contains that word.  Empty if there is none."""
     touched = {w for pair in EQUIVALENT_SPELLINGS.items() for text in pair for w in text.split()} | {"copyright"}
-    anchors = set()
-    for _, text in known:
-        words = [w for w in re.findall(r"[a-z]+", text.lower()) if w not in touched]
-        if not words:
-            return ""
-        anchors.add(max(words, key=lambda w: (len(w), w)))
-    return "|".join(sorted(anchors))
+    return max((w for w in re.findall(r"[a-z]+", text.lower()) if w not in touched), key=lambda w: (len(w), w), default="")
+
+
+def anchor_pattern(anchors: set[str]) -> str:
+    """A pattern that every text with one of the anchors contains."""
+    return "" if "" in anchors else "|".join(sorted(anchors))
+
+
+def listed_digests() -> list[tuple[str, str, str]]:
+    """Licence, digest and anchor of full licences and file headers."""
+    with resources.files(__package__).joinpath("license_digests.csv").open(encoding="utf-8", newline="") as file:
+        return [(r["license"], r["digest"], r["anchor"]) for r in csv.DictReader(file)]
 
 
-def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
-    """``digest`` and ``license`` of the known texts, one row per digest."""
+def known_digests(spark: SparkSession, known: list[tuple[str, str]], listed: list[tuple[str, str, str]] = ()) -> DataFrame:
+    """``digest`` and ``license`` of the known texts and the listed digests,
+    one row per digest."""
     texts = spark.createDataFrame(known, "license string, text string")
     digests = texts.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license")
-    return digests.groupBy("digest").agg(F.min("license").alias("license"))
+    more = spark.createDataFrame([(digest, name) for name, digest, _ in listed], "digest string, license string")
+    return digests.union(more).groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def scan_licenses(
@@ -109,10 +135,12 @@ def scan_licenses(
     null) and ``notices`` (sorted ids of the licences that whole lines state).
 
     Null and empty texts have neither.  Repeated rows share their notices.
-    The known digests are as many as the texts given, so they are broadcast."""
+    ``known`` (licence and text) replaces the known licences.  Their number does
+    not depend on the documents, so their digests are broadcast."""
+    listed = [] if known else listed_digests()
     known = known or KNOWN_LICENSES
-    digests = F.broadcast(known_digests(docs.sparkSession, known))
-    pattern = anchor_pattern(known)
+    digests = F.broadcast(known_digests(docs.sparkSession, known, listed))
+    pattern = anchor_pattern({anchor(text) for _, text in known} | {word for _, _, word in listed})
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # Texts without any anchor equal no known one and need no canonical form.
     hopeful = F.lower("text").rlike(pattern)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sitewatch.llm.licenses import scan_licenses
+from sitewatch.llm.licenses import KNOWN_LICENSES, scan_licenses
 from sitewatch.llm.lm_scoring import score_texts
 from sitewatch.llm.topk import top_inner_products
 from sitewatch.llm.toxicity import fit_toxicity, score_toxicity, segments
@@ -114,6 +114,52 @@ def test_licences_by_canonical_text(spark):
     ]
 
 
+def test_full_licences_and_file_headers(spark):
+    header = """
+     * Copyright The Example Authors
+     *
+     * Licensed under the Apache License, Version 2.0 (the "License");
+     * you may not use this file except in compliance with the License.
+     * You may obtain a copy of the License at
+     *
+     *     https://www.apache.org/licenses/LICENSE-2.0
+     *
+     * Unless required by applicable law or agreed to in writing, software
+     * distributed under the License is distributed on an "AS IS" BASIS,
+     * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+     * See the License for the specific language governing permissions and
+     * limitations under the License."""
+    bsd = """BSD 2-Clause License
+
+Copyright (c) 2019, Jane Doe
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above
+copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    mit = next(text for name, text in KNOWN_LICENSES if name == "MIT" and len(text) > 500)
+    mit = mit.replace("MIT License ", "MIT License\n\nCopyright (c) Jane Doe\n\n")
+    rows = [(1, header), (2, bsd), (3, mit), (4, bsd.replace("binary", "any"))]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["license"] for r in found} == {1: "Apache-2.0", 2: "BSD-2-Clause", 3: "MIT", 4: None}
+
+
 def test_archive_round_trip(spark):
     long = "ä\r\n\r\n" * 400
     pages = {1: long, 2: long, 3: "short", 4: "short", 5: None, 6: "", 9: long, 8: "z" * 3_000_000}
