@@ -1,75 +1,80 @@
-"""Language-model scores by online logistic mixing of hashed-context bit
-predictors.
+"""Language-model scores by online logistic mixing of context bit predictors.
 
 A text is read as bytes (lower case, one blank between words, one end mark).
 For every bit of a byte each context length predicts from how often 0 and 1
 followed in the training texts.  The predictions are mixed in the logistic
 domain with weights that a gate selects by how well the contexts are known,
-and a last table adapts the mixed probability to what was observed.  Counts come
-from all training texts and are summed by slices of the context space.  Mixing
-weights are learned online over all distinct contexts, each judged as if its own
+and a last table adapts the mixed probability to what was observed.
+
+Contexts are sorted from the nearest byte to the farthest, so that those which
+agree in their nearest bytes are neighbours.  A slice of that order holds all
+that its contexts need at every length, but for the few contexts that reach
+beyond it; their counts are summed apart.  Every distinct context of the texts
+is scored once, in its slice, and the scores go back to the texts.  Slices grow
+in number with the texts, not in size, and no count is left out.  Mixing weights
+are learned online over all distinct contexts, each judged as if its own
 occurrence had not been counted.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
-from functools import cache
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.llm.exact_dedup import merge_runs
 from sitewatch.llm.tables import stored
-from sitewatch.llm.text import WHITE_SPACE, Slice, mixed, slices, word_hashes, words
+from sitewatch.llm.text import WHITE_SPACE, Slice, slices, word_hashes, words
 
 WITHIN_WORD = 6  # the bytes since the last blank, seven at most
 ORDERS = (1, 2, 3, 4, 5, WITHIN_WORD, 7)  # context lengths in bytes, but for this one
 ACROSS = 5  # a context reaches this far, and beyond it only to the start of its word
 END = 0x0A  # never within a text, where white space is a blank
-#: Slices of the context space, each summed by one task: one for every so many
-#: bytes of training text, in powers of two.
-SLICE_TEXT, LEAST_SLICES, MOST_SLICES = 1 << 23, 16, 1 << 16
-#: Slots of one order's table; grows with the training text up to 2^MOST_BITS
-#: (two bytes each), which bounds what every executor receives.
-LEAST_BITS, MOST_BITS = 14, 22
+#: Bytes of text in a chunk, and for which there is one slice of the contexts.
+CHUNK_TEXT, SLICE_TEXT, LEAST_SLICES = 1 << 22, 1 << 24, 16
+#: Bytes of text from which the slices' bounds are estimated, at least.
+SAMPLED_TEXT = 1 << 26
 #: Word counts kept in memory by every task; rarer words are joined.
 HEAD_WORDS = 500_000
-#: Counts that a task gathers before it merges them; it hands them on when half
-#: as many are left.
-GATHERED = 2_000_000
-REMEMBERED_BITS = 22
-NODES_A_CODE = 2
+#: Slots by which a chunk's codes are found again.
+SLOT_BITS = 22
 PRIOR = 0.05
 GATES, STEPS = 128, 33
 BATCH = 1 << 14
 #: Tasks that learn weights; each sends 76 KB to the driver.
 LEARNERS = 1024
 FADING = 0.9
-COUNT_SCHEMA = "kind int, part int, keys binary, counts binary"
-WORDS_KIND = 0
+PIECE_SCHEMA = "chunk bigint, part int, keys binary, counts binary"
+TEXTS, WORDS = -1, -2  # instead of a slice: a chunk's texts, and its word counts
 END_WORD = np.uint64(0x5E4D)  # hash value that stands for the end of a text
-
+BYTE = np.uint64(255)
 _NODE = np.uint64(0x9E3779B97F4A7C15)
 
 
-#: How often a bit followed is kept in a byte: exact to 32, then in steps of 7 %.
-LEVELS = np.where(np.arange(256) <= 32, np.arange(256), np.round(32 * 1.07 ** (np.arange(256) - 32.0)))
+class Known(NamedTuple):
+    codes: np.ndarray  # sorted distinct contexts of one length, each with a byte that followed
+    upto: np.ndarray  # how often those before each one occurred, and all
 
 
-class BitModel(NamedTuple):
-    tables: list[np.ndarray]  # per order, slice and slot: levels of 0 (high byte) and 1 (low byte)
+class Mixing(NamedTuple):
     weights: np.ndarray  # per gate: one weight per order
     refined: np.ndarray  # per gate and step of the mixed value: probability of 1
 
 
+class Cuts(NamedTuple):
+    bounds: np.ndarray  # the first code of every slice but the first
+    shared: dict[int, tuple[np.ndarray, np.ndarray]]  # per order: codes whose context lies in several slices, counts
+
+
 def byte_stream(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes to predict, each as the low byte of a number whose next bytes
-    are its context, and the text of each."""
+    """The bytes to predict, each as the low byte of a number whose high bytes
+    are its context, the nearest first, and the text of each."""
     n, pad = len(part.bounds) - 1, max(ORDERS)
     keep = ~WHITE_SPACE[part.data]
     before = np.concatenate(([0], np.cumsum(keep)))
@@ -99,88 +104,73 @@ def byte_stream(part: Slice) -> tuple[np.ndarray, np.ndarray]:
         near |= gap[pad - k : len(gap) - k]
         if k >= ACROSS:
             codes &= np.where(near, np.uint64((1 << 8 * (k + 1)) - 1), ~np.uint64(0))
-    return codes[wanted], np.repeat(np.arange(n), lengths + 1)
+    turned = codes[wanted].byteswap()
+    return (turned << np.uint64(8)) | (turned >> np.uint64(56)), np.repeat(np.arange(n), lengths + 1)
+
+
+def nearest(n: int) -> np.uint64:
+    """Mask of the byte to predict and the ``n`` nearest bytes before it."""
+    return np.uint64(((1 << 64) - (1 << 64 - 8 * n)) | 255)
 
 
 def reduced(codes: np.ndarray, order: int) -> np.ndarray:
     """Codes that keep only what the context of an order reaches."""
     if order != WITHIN_WORD:
-        return codes & np.uint64((1 << 8 * (order + 1)) - 1)
-    kept = np.full(len(codes), (1 << 64) - 1, np.uint64)
+        return codes & nearest(order)
+    kept = np.full(len(codes), nearest(max(ORDERS)), np.uint64)
     for k in range(max(ORDERS), 0, -1):
-        byte = (codes >> np.uint64(8 * k)) & np.uint64(255)
-        kept[(byte == 0x20) | (byte == END)] = np.uint64((1 << 8 * (k + 1)) - 1)
+        byte = (codes >> np.uint64(64 - 8 * k)) & BYTE
+        kept[(byte == 0x20) | (byte == END)] = nearest(k)
     return codes & kept
 
 
-def context_hash(codes: np.ndarray, order: int) -> np.ndarray:
-    return mixed((reduced(codes, order) >> np.uint64(8)) * np.uint64(8) + np.uint64(order))
-
+def edges(bounds: np.ndarray, part: int, order: int) -> np.ndarray:
+    """The contexts of an order that may reach beyond a slice."""
+    return reduced(bounds[max(part - 1, 0) : part + 1], order) & ~BYTE
 
-def slice_of(place: np.ndarray, n_slices: int) -> np.ndarray:
-    """The slice (of a power of two, from 2 up) in which a hash value falls."""
-    return place >> np.uint64(65 - n_slices.bit_length())
 
+def known_contexts(codes: np.ndarray, counts: np.ndarray, part: int, cuts: Cuts) -> list[Known]:
+    """Per order what is known of the contexts of a slice, given its counts."""
+    found = []
+    for order in ORDERS:
+        own, n = merge_runs(reduced(codes, order), counts)
+        if order != max(ORDERS):
+            ends, (shared, total) = edges(cuts.bounds, part, order), cuts.shared[order]
+            inner, mine = ~np.isin(own & ~BYTE, ends), np.isin(shared & ~BYTE, ends)
+            own, n = merge_runs(np.append(own[inner], shared[mine]), np.append(n[inner], total[mine]))
+        found.append(Known(own, np.append(0, np.cumsum(n))))
+    return found
 
-def slots(context: np.ndarray, node: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """Slot of a context's tree node, counted through a table of slices by
-    slots (both powers of two)."""
-    n_slices, own = shape
-    within = ((context ^ (node * _NODE)) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(24)
-    return slice_of(context, n_slices) * np.uint64(own) + (within & np.uint64(own - 1))
 
-
-def table_slice(codes: np.ndarray, counts: np.ndarray, order: int, shape: tuple[int, int]) -> np.ndarray:
-    """The slice of an order's table that holds the given contexts: the most
-    frequent ones that fit without crowding the slots."""
-    own = shape[1]
-    if len(codes) > own // NODES_A_CODE:
-        frequent = np.argpartition(-counts, own // NODES_A_CODE)[: own // NODES_A_CODE]
-        codes, counts = codes[frequent], counts[frequent]
-    context = context_hash(codes, order)
-    seen, byte, node = np.zeros(2 * own), codes & np.uint64(255), np.ones(len(codes), np.uint64)
-    for shift in range(7, -1, -1):
-        bit = (byte >> np.uint64(shift)) & np.uint64(1)
-        at = (slots(context, node, shape) & np.uint64(own - 1)) * np.uint64(2) + bit
-        seen += np.bincount(at.astype(np.int64), weights=counts, minlength=2 * own)
-        node = node * np.uint64(2) + bit
-    level = np.minimum(np.searchsorted(LEVELS, seen), 255).astype(np.uint16)
-    return level[0::2] * np.uint16(256) + level[1::2]
-
-
-@cache
-def meanings() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What a table entry says, in the logistic domain, and two grades of how
-    well it is known: as it is, and without one 0 or one 1."""
-    entry = np.arange(1 << 16)
-    zeros, ones = LEVELS[entry >> 8], LEVELS[entry & 255]
-    views = [(zeros, ones), (np.maximum(zeros - 1, 0), ones), (zeros, np.maximum(ones - 1, 0))]
-    value = np.stack([np.log((b + PRIOR) / (a + PRIOR)) for a, b in views]).astype(np.float32)
-    long, short = (np.stack([np.digitize(a + b, steps) for a, b in views]) for steps in ([1, 2, 5], [1, 4, 32]))
-    return value, long.astype(np.int16), short.astype(np.int16)
-
-
-def predictions(tables: list[np.ndarray], codes: np.ndarray, left_out: bool = False):
+def predictions(known: list[Known], codes: np.ndarray, left_out: bool = False):
     """For each of the eight bits: the bit, the contexts' predictions in the
     logistic domain, and the gate.  ``left_out`` ignores one own occurrence."""
-    contexts = [context_hash(codes, order) for order in ORDERS]
-    value, long, short = meanings()
-    byte, node = codes & np.uint64(255), np.ones(len(codes), np.uint64)
+    before = lambda k, at: k.upto[np.searchsorted(k.codes, at)]
+    starts = [reduced(codes, order) & ~BYTE for order in ORDERS]
+    low = [before(k, s) for k, s in zip(known, starts)]
+    high = [before(k, s + np.uint64(256)) for k, s in zip(known, starts)]
+    byte = codes & BYTE
     for shift in range(7, -1, -1):
-        bit = ((byte >> np.uint64(shift)) & np.uint64(1)).astype(np.int64)
-        view = (bit + 1) * (1 << 16) if left_out else 0
-        entries = [t.ravel()[slots(c, node, t.shape).astype(np.int64)].astype(np.int64) + view for c, t in zip(contexts, tables)]
-        inputs = np.stack([value.ravel()[e] for e in entries], axis=1)
-        gate = (long.ravel()[entries[-1]] * 4 + short.ravel()[entries[-2]]) * 8 + shift
-        yield bit, inputs, gate.astype(np.int64)
-        node = node * np.uint64(2) + bit.astype(np.uint64)
+        one = (byte >> np.uint64(shift)) & np.uint64(1) == 1
+        first_one = ((byte >> np.uint64(shift)) | np.uint64(1)) << np.uint64(shift)
+        inputs, seen = np.empty((len(codes), len(ORDERS)), np.float32), []
+        for i, k in enumerate(known):
+            middle = before(k, starts[i] | first_one)
+            zeros, ones = middle - low[i], high[i] - middle
+            low[i], high[i] = np.where(one, middle, low[i]), np.where(one, high[i], middle)
+            if left_out:
+                zeros, ones = zeros - ~one, ones - one
+            inputs[:, i] = np.log((ones + PRIOR) / (zeros + PRIOR))
+            seen.append(zeros + ones)
+        gate = (np.digitize(seen[-1], [1, 2, 5]) * 4 + np.digitize(seen[-2], [1, 4, 32])) * 8 + shift
+        yield one.astype(np.int64), inputs, gate
 
 
 def step_of(value: np.ndarray) -> np.ndarray:
     return np.clip(np.round(value * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
 
 
-def learn_mixing(tables: list[np.ndarray], codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def learn_mixing(known: list[Known], codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights per gate, how much evidence each gate had, and per gate and
     step how often 0 and 1 were observed.  Each batch moves the weights by an
     online Newton step, so their scale needs no tuning."""
@@ -189,9 +179,9 @@ def learn_mixing(tables: list[np.ndarray], codes: np.ndarray, counts: np.ndarray
     observed = np.zeros((GATES * STEPS, 2))
     order = np.random.default_rng(3).permutation(len(codes))
     for first in range(0, len(order), BATCH):
-        chosen = order[first : first + BATCH]
+        chosen = np.sort(order[first : first + BATCH])
         amount = counts[chosen].astype(float)
-        for bit, inputs, gate in predictions(tables, codes[chosen], left_out=True):
+        for bit, inputs, gate in predictions(known, codes[chosen], left_out=True):
             value = (inputs * weights[gate]).sum(axis=1)
             one = 1 / (1 + np.exp(-np.clip(value, -20, 20)))
             mass += np.bincount(gate, weights=amount, minlength=GATES)
@@ -206,136 +196,139 @@ def learn_mixing(tables: list[np.ndarray], codes: np.ndarray, counts: np.ndarray
     return weights, mass, observed
 
 
-def code_scores(model: BitModel, codes: np.ndarray) -> np.ndarray:
+def code_scores(model: Mixing, known: list[Known], codes: np.ndarray) -> np.ndarray:
     """log10 of the probability of each code's low byte after its context."""
     score = np.zeros(len(codes))
     for first in range(0, len(codes), 1 << 16):
         part = slice(first, first + (1 << 16))
-        for bit, inputs, gate in predictions(model.tables, codes[part]):
+        for bit, inputs, gate in predictions(known, codes[part]):
             value = np.clip((inputs * model.weights[gate]).sum(axis=1), -16, 16)
             one = (1 / (1 + np.exp(-value)) + model.refined[gate, step_of(value)]) / 2
             score[part] += np.log10(np.where(bit == 1, one, 1 - one))
     return score
 
 
-class Remembered:
-    """Scores of contexts met before; a slot keeps the one met last."""
-
-    held: dict[str, Remembered] = {}  # of the worker, so that its next task goes on with it
-
-    @classmethod
-    def of(cls, name: str, model: BitModel) -> Remembered:
-        if name not in cls.held:
-            cls.held = {name: cls(model)}
-        return cls.held[name]
-
-    def __init__(self, model: BitModel):
-        self.model = model
-        self.codes = np.zeros(1 << REMEMBERED_BITS, np.uint64)
-        self.scores = np.zeros(1 << REMEMBERED_BITS, np.float32)
-
-    def __call__(self, codes: np.ndarray) -> np.ndarray:
-        slot = ((codes * _NODE) >> np.uint64(64 - REMEMBERED_BITS)).astype(np.int64)
-        result, new = self.scores[slot], np.flatnonzero(self.codes[slot] != codes)
-        distinct, first, at = np.unique(codes[new], return_index=True, return_inverse=True)
-        scores = code_scores(self.model, distinct)
-        result[new] = scores[at]
-        self.codes[slot[new[first]]], self.scores[slot[new[first]]] = distinct, scores
-        return result
-
-
-def merged_runs(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    return merge_runs(*(np.concatenate(x) for x in zip(*runs)))
-
-
-def gather_counts(texts: DataFrame, n_slices: int) -> DataFrame:
-    """Counts of words and of bytes after each context, by kind and slice."""
-    schema = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-
-    def by_slice(kind, keys, place, counts):
-        part = slice_of(place, n_slices).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        keys, counts = keys[order], counts[order].astype(np.uint32)
-        found, first = np.unique(part[order], return_index=True)
-        rows = [
-            {"kind": kind, "part": p, "keys": keys[a:b].tobytes(), "counts": counts[a:b].tobytes()}
-            for p, a, b in zip(found.tolist(), first, np.append(first[1:], len(keys)))
-        ]
-        return pa.RecordBatch.from_pylist(rows, schema)
-
-    def handed_on(grams, hashes):
-        keys, counts = merged_runs(hashes)
-        yield by_slice(WORDS_KIND, keys, keys, counts)
-        codes, counts = merged_runs(grams)
-        grams.clear()
-        for order in ORDERS:  # one at a time, as each is as large as what was gathered
-            own, n = (codes, counts) if order == max(ORDERS) else merge_runs(reduced(codes, order), counts)
-            yield by_slice(order, own, context_hash(own, order), n)
-
-    def gather(batches):
-        grams, hashes, held = [], [], 0
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: all first bytes, all second ones and so
+    on, as those of neighbours are alike."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def piece(chunk: int, part: int, keys: bytes, counts: bytes = b"") -> pa.RecordBatch:
+    types = {"chunk": pa.int64(), "part": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((chunk, part, keys, counts), types.values())], list(types))
+
+
+def slice_bounds(texts: DataFrame, volume: int) -> np.ndarray:
+    """Codes that cut the contexts of the texts into slices of like size."""
+    n_slices = max(LEAST_SLICES, -(-volume // SLICE_TEXT))
+
+    def some(batches):
         for batch in batches:
             for part in slices(batch.column(0)):
-                codes, _ = byte_stream(part)
-                grams.append(np.unique(codes, return_counts=True))
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(byte_stream(part)[0])[::64].view(np.int64))], ["code"])
+
+    share = max(SAMPLED_TEXT, n_slices << 18) / max(volume, 1)
+    sampled = texts.select("text") if share >= 1 else texts.select("text").sample(share, seed=5)
+    codes = np.sort(sampled.mapInArrow(some, "code bigint").toArrow()["code"].to_numpy().view(np.uint64))
+    at = np.arange(1, n_slices) * len(codes) // n_slices
+    return np.unique(codes[at] & ~BYTE) if len(codes) else codes
+
+
+def cut_texts(texts: DataFrame, bounds: np.ndarray) -> DataFrame:
+    """Chunks of texts: the texts themselves, and by slice their distinct codes
+    with how often each occurs in training texts; likewise for words."""
+
+    def merged(runs):
+        return merge_runs(*(np.concatenate(x) for x in zip(*runs)))
+
+    def handed_on(chunk, rows, grams, hashes):
+        table = pa.Table.from_batches(rows)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(table)
+        yield piece(chunk, TEXTS, sink.getvalue().to_pybytes())
+        codes, counts = merged(grams)
+        at = np.concatenate(([0], np.searchsorted(codes, bounds), [len(codes)]))
+        for part in np.flatnonzero(np.diff(at)).tolist():
+            own = slice(at[part], at[part + 1])
+            yield piece(chunk, part, packed(codes[own]), packed(counts[own].astype(np.uint32)))
+        keys, counts = merged(hashes)
+        yield piece(chunk, WORDS, keys.tobytes(), counts.tobytes())
+
+    def cut(batches):
+        chunk, rows, grams, hashes, held = TaskContext.get().partitionId() << 32, [], [], [], 0
+        for batch in batches:
+            trained = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
+            for part in slices(batch.column(1)):
+                n = len(part.bounds) - 1
+                rows.append(batch.select([0, 1]).slice(part.first, n))
+                mine = trained[part.first : part.first + n]
+                codes, row = byte_stream(part)
+                grams.append(merge_runs(codes, mine[row].astype(np.int64)))
                 at = words(part)
-                found = np.append(word_hashes(part, at), np.full(len(part.bounds) - 1, END_WORD))
-                hashes.append(np.unique(found, return_counts=True))
-                held += len(grams[-1][0]) + len(hashes[-1][0])
-                if held >= GATHERED:
-                    grams, hashes = [merged_runs(grams)], [merged_runs(hashes)]
-                    held = len(grams[0][0]) + len(hashes[0][0])
-                    if held >= GATHERED // 2:
-                        yield from handed_on(grams, hashes)
-                        grams, hashes, held = [], [], 0
-        if held:
-            yield from handed_on(grams, hashes)
+                found = np.append(word_hashes(part, at)[mine[at.row]], np.full(mine.sum(), END_WORD))
+                hashes.append(merge_runs(found, np.ones(len(found), np.int64)))
+                held += len(part.data) + n
+                if len(grams) >= 8:
+                    grams, hashes = [merged(grams)], [merged(hashes)]
+                if held >= CHUNK_TEXT:
+                    yield from handed_on(chunk, rows, grams, hashes)
+                    chunk, rows, grams, hashes, held = chunk + 1, [], [], [], 0
+        if rows:
+            yield from handed_on(chunk, rows, grams, hashes)
+
+    return texts.select("doc_id", "text", "trained").mapInArrow(cut, PIECE_SCHEMA)
 
-    return texts.mapInArrow(gather, COUNT_SCHEMA)
 
+def slice_counts(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The codes of each chunk in a slice; all distinct ones and their counts."""
+    codes = [unpacked(k, np.uint64) for k in table["keys"].to_pylist()]
+    counts = [unpacked(c, np.uint32) for c in table["counts"].to_pylist()]
+    return codes, *merge_runs(np.concatenate(codes), np.concatenate(counts).astype(np.int64))
 
-def summed_counts(counts: DataFrame, shape: tuple[int, int]) -> DataFrame:
-    """One row per kind and slice: summed counts (of words and of the longest
-    contexts) and, for contexts, their slice of the table."""
+
+def fit_mixing(pieces: DataFrame, bounds: np.ndarray) -> tuple[Mixing, Cuts]:
+    """Mixing weights and refinement from the pieces of :func:`cut_texts`, and
+    the counts of contexts that lie in several slices."""
+    spark = pieces.sparkSession
 
     def merge(table: pa.Table) -> pa.Table:
-        kind = table["kind"][0].as_py()
-        keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.uint32)))
-        keys, counts = merge_runs(keys, counts.astype(np.int64))
-        seen = b"" if kind == WORDS_KIND else table_slice(keys, counts, kind, shape).tobytes()
-        if kind not in (WORDS_KIND, max(ORDERS)):
-            keys, counts = keys[:0], counts[:0]
-        return pa.table(
-            {
-                "kind": pa.array([kind], pa.int32()),
-                "part": table["part"][:1],
-                "keys": [keys.tobytes()],
-                "counts": [counts.tobytes()],
-                "seen": [seen],
-            }
-        )
-
-    return counts.groupBy("kind", "part").applyInArrow(merge, COUNT_SCHEMA + ", seen binary")
-
-
-def fit_bit_model(counts: DataFrame, shape: tuple[int, int]) -> BitModel:
-    """Tables, mixing weights and refinement from :func:`summed_counts`."""
-    spark = counts.sparkSession
-    tables = [np.zeros(shape, np.uint16) for _ in ORDERS]
-    for row in counts.where(F.col("kind") != WORDS_KIND).select("kind", "part", "seen").toLocalIterator():
-        tables[ORDERS.index(row["kind"])][row["part"]] = np.frombuffer(row["seen"], np.uint16)
-    sent = spark.sparkContext.broadcast(tables)
+        part = table["part"][0].as_py()
+        _, codes, counts = slice_counts(table)
+        codes, counts = codes[counts > 0], counts[counts > 0]
+        rows = [(max(ORDERS), packed(codes), packed(counts))]
+        for order in ORDERS[:-1]:
+            own = reduced(codes, order)
+            at_edge = np.isin(own & ~BYTE, edges(bounds, part, order))
+            rows.append((order, *map(packed, merge_runs(own[at_edge], counts[at_edge]))))
+        orders, keys, n = zip(*rows)
+        return pa.table({"part": pa.array([part] * len(rows), pa.int32()), "kind": pa.array(orders, pa.int32()), "keys": keys, "counts": n})
+
+    counts = stored(pieces.where("part >= 0").groupBy("part").applyInArrow(merge, "part int, kind int, keys binary, counts binary"), "context-counts")
+    runs = {order: [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] for order in ORDERS[:-1]}
+    for row in counts.where(F.col("kind") != max(ORDERS)).toLocalIterator():
+        runs[row["kind"]].append((unpacked(row["keys"], np.uint64), unpacked(row["counts"], np.int64)))
+    cuts = Cuts(bounds, {order: merge_runs(*(np.concatenate(x) for x in zip(*own))) for order, own in runs.items()})
+    sent = spark.sparkContext.broadcast(cuts)
 
     def learn(batches):
         total = [np.zeros((GATES, len(ORDERS))), np.zeros(GATES), np.zeros((GATES * STEPS, 2))]
         for batch in batches:
-            for keys, seen in zip(batch.column(0), batch.column(1)):
-                keys, seen = np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(seen.as_buffer(), np.int64)
-                weights, mass, observed = learn_mixing(sent.value, keys, seen)
+            for part, keys, seen in zip(*(c.to_pylist() for c in batch.columns)):
+                keys, seen = unpacked(keys, np.uint64), unpacked(seen, np.int64)
+                weights, mass, observed = learn_mixing(known_contexts(keys, seen, part, sent.value), keys, seen)
                 total = [a + b for a, b in zip(total, (weights * mass[:, None], mass, observed))]
         yield pa.RecordBatch.from_pydict({n: [x.tobytes()] for n, x in zip(("weights", "mass", "observed"), total)})
 
-    longest = counts.where(F.col("kind") == max(ORDERS)).select("keys", "counts").repartition(min(shape[0], LEARNERS))
+    longest = counts.where(F.col("kind") == max(ORDERS)).select("part", "keys", "counts").repartition(min(len(bounds) + 1, LEARNERS))
     rows = longest.mapInArrow(learn, "weights binary, mass binary, observed binary").collect()
     mass = np.full(GATES, 1e-9)
     weights = np.full((GATES, len(ORDERS)), 1e-9 / len(ORDERS))
@@ -347,7 +340,22 @@ def fit_bit_model(counts: DataFrame, shape: tuple[int, int]) -> BitModel:
         observed += np.frombuffer(row["observed"]).reshape(observed.shape)
     refined = (observed[:, 1] / observed.sum(axis=1)).reshape(GATES, STEPS)
     sent.destroy()
-    return BitModel(tables, weights / mass[:, None], np.clip(refined, 1e-5, 1 - 1e-5))
+    return Mixing(weights / mass[:, None], np.clip(refined, 1e-5, 1 - 1e-5)), cuts
+
+
+def piece_scores(pieces: DataFrame, model: Mixing, cuts: Cuts) -> DataFrame:
+    """The scores of each chunk's codes by slice, in the order of the codes."""
+    sent = pieces.sparkSession.sparkContext.broadcast((model, cuts))
+
+    def score(table: pa.Table) -> pa.Table:
+        (model, cuts), part = sent.value, table["part"][0].as_py()
+        by_chunk, codes, counts = slice_counts(table)
+        known = known_contexts(codes[counts > 0], counts[counts > 0], part, cuts)
+        scores = code_scores(model, known, codes).astype(np.float32)
+        found = [packed(scores[np.searchsorted(codes, own)]) for own in by_chunk]
+        return pa.table({"chunk": table["chunk"], "part": table["part"], "keys": found, "counts": pa.array([b""] * len(found))})
+
+    return pieces.where("part >= 0").groupBy("part").applyInArrow(score, PIECE_SCHEMA)
 
 
 def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_col: str = "text", head_words: int = HEAD_WORDS) -> DataFrame:
@@ -360,20 +368,17 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
     consists of its end.  Without training texts every byte is a guess."""
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), trained.alias("trained"))
-    volume = texts.where("trained").agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    size = 1 << min(MOST_BITS, max(LEAST_BITS, int(math.log2(volume))))
-    n_slices = min(MOST_SLICES, max(LEAST_SLICES, 1 << (int(volume) // SLICE_TEXT).bit_length()))
-    shape = (n_slices, size // n_slices)
-    counts = stored(summed_counts(gather_counts(texts.where("trained").select("text"), n_slices), shape), "context-counts")
-    model = fit_bit_model(counts, shape)
+    bounds = slice_bounds(texts, int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0))
+    pieces = stored(cut_texts(texts, bounds), "text-pieces")
+    model, cuts = fit_mixing(pieces, bounds)
 
     def listed(batches):
         for batch in batches:
             for keys, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, np.int64)), pa.array(np.frombuffer(seen, np.int64))], ["word", "n"])
 
-    known = counts.where(F.col("kind") == WORDS_KIND).select("keys", "counts").mapInArrow(listed, "word bigint, n bigint")
-    known = stored(known, "word-counts")
+    known = pieces.where(F.col("part") == WORDS).select("keys", "counts").mapInArrow(listed, "word bigint, n bigint")
+    known = stored(known.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     frequency = sorted(known.groupBy("n").count().collect(), reverse=True)
     train_tokens, distinct = sum(r["n"] * r["count"] for r in frequency), sum(r["count"] for r in frequency)
     least, room = math.inf, head_words
@@ -385,40 +390,53 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
     head = known.where(F.col("n") >= F.lit(float(least))).toArrow()
     order = np.argsort(head["word"].to_numpy().view(np.uint64))
     words_of_head = head["word"].to_numpy().view(np.uint64)[order], head["n"].to_numpy()[order]
-    sent, name = spark.sparkContext.broadcast((model, words_of_head)), uuid.uuid4().hex
-
-    def score(batches):
-        model, (head, head_counts) = sent.value
-        byte_scores = Remembered.of(name, model)
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                n = len(part.bounds) - 1
-                codes, row = byte_stream(part)
-                scores = np.bincount(row, weights=byte_scores(codes), minlength=n)
-                at = words(part)
-                found = np.append(word_hashes(part, at), np.full(n, END_WORD))
-                owner = np.append(at.row, np.arange(n))
-                place = np.minimum(np.searchsorted(head, found), max(len(head) - 1, 0))
-                seen = head[place] == found if len(head) else np.zeros(len(found), bool)
-                logs = np.log10(head_counts[place[seen]] + 1.0)
-                rare = np.flatnonzero(~seen)
-                rare = rare[np.argsort(owner[rare], kind="stable")]
-                cuts = np.searchsorted(owner[rare], np.arange(n + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(part.first, n),
-                        pa.array(np.bincount(row, minlength=n)),
-                        pa.array(scores),
-                        pa.array(np.bincount(owner, minlength=n)),
-                        pa.array(np.bincount(owner[seen], minlength=n)),
-                        pa.array(np.bincount(owner[seen], weights=logs, minlength=n)),
-                        pa.ListArray.from_arrays(pa.array(cuts), pa.array(found[rare].view(np.int64))),
-                    ],
-                    ["doc_id", "n_bytes", "score", "n_tokens", "n_known", "logs", "rare"],
-                )
+    sent = spark.sparkContext.broadcast(words_of_head)
+
+    def score(table: pa.Table) -> pa.Table:
+        """One chunk: its texts and the scores of its codes."""
+        by_part = sorted(zip(table["part"].to_pylist(), table["keys"].to_pylist()))
+        batches = pa.ipc.open_stream(by_part[0][1]).read_all().to_batches()
+        code_score = np.concatenate([unpacked(scores, np.float32) for _, scores in by_part[1:]])
+        streams = [(batch, part, *byte_stream(part)) for batch in batches for part in slices(batch.column(1))]
+        distinct = np.unique(np.concatenate([np.unique(codes) for _, _, codes, _ in streams]))
+        return pa.Table.from_batches(list(scored_rows(streams, distinct, code_score)))
+
+    def scored_rows(streams, distinct, code_score) -> Iterator[pa.RecordBatch]:
+        head, head_counts = sent.value
+        slot = lambda codes: ((codes * _NODE) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        place_of = np.zeros(1 << SLOT_BITS, np.int32)  # of the last code in each slot; others are searched
+        place_of[slot(distinct)] = np.arange(len(distinct))
+        for batch, part, codes, row in streams:
+            n = len(part.bounds) - 1
+            at = place_of[slot(codes)]
+            other = np.flatnonzero(distinct[at] != codes)
+            at[other] = np.searchsorted(distinct, codes[other])
+            scores = np.bincount(row, weights=code_score[at], minlength=n)
+            at = words(part)
+            found = np.append(word_hashes(part, at), np.full(n, END_WORD))
+            owner = np.append(at.row, np.arange(n))
+            place = np.minimum(np.searchsorted(head, found), max(len(head) - 1, 0))
+            seen = head[place] == found if len(head) else np.zeros(len(found), bool)
+            logs = np.log10(head_counts[place[seen]] + 1.0)
+            rare = np.flatnonzero(~seen)
+            rare = rare[np.argsort(owner[rare], kind="stable")]
+            cuts = np.searchsorted(owner[rare], np.arange(n + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).slice(part.first, n),
+                    pa.array(np.bincount(row, minlength=n)),
+                    pa.array(scores),
+                    pa.array(np.bincount(owner, minlength=n)),
+                    pa.array(np.bincount(owner[seen], minlength=n)),
+                    pa.array(np.bincount(owner[seen], weights=logs, minlength=n)),
+                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(found[rare].view(np.int64))),
+                ],
+                ["doc_id", "n_bytes", "score", "n_tokens", "n_known", "logs", "rare"],
+            )
 
     schema = "doc_id bigint, n_bytes bigint, score double, n_tokens bigint, n_known bigint, logs double, rare array<bigint>"
-    scored = texts.select("doc_id", "text").mapInArrow(score, schema)
+    chunks = pieces.where(F.col("part") == TEXTS).union(piece_scores(pieces, model, cuts))
+    scored = chunks.groupBy("chunk").applyInArrow(score, schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     # Words too rare for the head: an unknown one adds log10(0 + 1) = 0.
     rare = scored.select("row", F.explode("rare").alias("word")).join(known.where(F.col("n") < F.lit(float(least))), "word")

@@ -94,6 +94,14 @@ def test_language_scores(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_rare_contexts_of_much_text_count(spark):
+    letters = np.random.default_rng(5).integers(97, 123, (1000, 5000), np.uint8)
+    texts = [row.tobytes().decode() for row in letters]
+    rows = [(i, text) for i, text in enumerate(texts * 2)] + [(5000 + i, text) for i, text in enumerate(texts[:100])]
+    scores = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8), F.col("doc_id") < 5000)
+    assert scores.where("doc_id >= 5000").agg(F.max("bits_per_byte")).first()[0] < 1
+
+
 def test_licences_by_canonical_text(spark):
     rows = [
         (1, "licenced under the APACHE licence - version 2.0"),
