@@ -1,0 +1,31 @@
+"""Conversation repair by plain search, for comparison."""
+
+
+def cheapest(turns):
+    """Cost, letters and repaired lines, by dynamic programming from the front
+    over the least (cost, letters) of each last role."""
+    follow = {"": "su", "s": "u", "u": "a", "a": "u"}
+    names = {"u": "user", "a": "assistant"}
+
+    def inserted(best):
+        for _ in range(3):
+            for last, (cost, letters, lines) in list(best.items()):
+                for new in follow[last].replace("s", ""):
+                    better = (cost + 3, letters + "I", lines + [names[new] + ":"])
+                    best[new] = min(best.get(new, better), better)
+        return best
+
+    best = {"": (0, "", [])}
+    for role, text, fault in turns:
+        best, new = inserted(best), {}
+        for last, (cost, letters, lines) in best.items():
+            found = [(last, (cost + 4, letters + "D", lines))]
+            if fault < 2:
+                if role[:1] in tuple(follow[last]):
+                    found.append((role[:1], (cost + 3 * fault, letters + "K", lines + [f"{role}:{text}"])))
+                for to in follow[last].replace("s", ""):
+                    found.append((to, (cost + 3 * fault + 3, letters + "R", lines + [f"{names[to]}:{text}"])))
+            for to, better in found:
+                new[to] = min(new.get(to, better), better)
+        best = new
+    return min(v for k, v in inserted(best).items() if k in ("", "a"))
