@@ -8,8 +8,6 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-DIGEST_SCHEMA = pa.schema([("id", pa.int64()), ("sha256", pa.string())])
-
 
 def joined_digests(pieces: DataFrame, separator: str) -> DataFrame:
     """``id`` and ``sha256`` of the non-empty pieces (``id``, ``piece``,
@@ -20,17 +18,19 @@ def joined_digests(pieces: DataFrame, separator: str) -> DataFrame:
 
     def digest(batches):
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
-        found = []
+        keys, found = [], []
         for key, own in groupby(rows, key=lambda r: r[0]):
             total, first = hashlib.sha256(), True
             for _, text in own:
                 total.update(text.encode() if first else (separator + text).encode())
                 first = False
-            found.append({"id": key, "sha256": total.hexdigest()})
+            keys.append(key)
+            found.append(total.hexdigest())
             if len(found) == 10_000:
-                yield pa.RecordBatch.from_pylist(found, DIGEST_SCHEMA)
-                found = []
-        yield pa.RecordBatch.from_pylist(found, DIGEST_SCHEMA)
+                yield pa.RecordBatch.from_pydict({"id": keys, "sha256": found})
+                keys, found = [], []
+        if found:
+            yield pa.RecordBatch.from_pydict({"id": keys, "sha256": found})
 
     ordered = pieces.where("text != ''").repartition("id").sortWithinPartitions("id", "piece")
-    return ordered.select("id", "text").mapInArrow(digest, "id bigint, sha256 string")
+    return ordered.select("id", "text").mapInArrow(digest, f"id {pieces.schema['id'].dataType.simpleString()}, sha256 string")

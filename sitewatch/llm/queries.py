@@ -21,6 +21,7 @@ from sitewatch.llm.sharding import assign_shards
 from sitewatch.llm.tables import read
 from sitewatch.llm.topk import top_inner_products
 from sitewatch.llm.toxicity import fit_toxicity, score_toxicity
+from sitewatch.llm.vector_copies import near_vectors
 from sitewatch.llm.warc import archive_round_trip
 
 SHARDS = 24
@@ -112,3 +113,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         "bits_per_byte",
     )
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors that are near copies of each other."""
+    return near_vectors(read(spark, folder, "embeddings"), least=0.95)

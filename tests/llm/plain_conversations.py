@@ -1,4 +1,6 @@
-"""Conversation repair by plain search, for comparison."""
+"""Conversation repair and prefix trees in plain Python, for comparison."""
+
+import hashlib
 
 
 def cheapest(turns):
@@ -29,3 +31,24 @@ def cheapest(turns):
                 new[to] = min(new.get(to, better), better)
         best = new
     return min(v for k, v in inserted(best).items() if k in ("", "a"))
+
+
+def tree_nodes(paths):
+    """Nodes of the tree over ``{conv_id: ((role, text), ...)}``."""
+    members, ends = {}, {}
+    for c, path in paths.items():
+        ends.setdefault(path, []).append(c)
+        for d in range(len(path) + 1):
+            members.setdefault(path[:d], []).append(c)
+    children, leaves, saved = ({path: 0 for path in members} for _ in range(3))
+    for path in members:
+        if path:
+            children[path[:-1]] += 1
+    for path, convs in members.items():
+        for d in range(len(path) + 1):
+            leaves[path[:d]] += not children[path]
+            saved[path[:d]] += (len(convs) - 1) * len(path[-1][1].encode()) if path else 0
+    for path, convs in members.items():
+        digest = hashlib.sha256(",".join(map(str, sorted(ends.get(path, [])))).encode()).hexdigest()
+        above = min(members[path[:-1]]) if path else None
+        yield (min(convs), len(path), above, len(convs), children[path], leaves[path], saved[path], digest)

@@ -2,7 +2,7 @@
 
 import random
 
-from plain_repair import cheapest
+from plain_conversations import cheapest
 
 from sitewatch.llm.conversation_repair import repair_conversations
 
