@@ -28,9 +28,11 @@ SAMPLE = 4096
 PIVOTS = 512
 PIVOT_COSINE = 0.7
 NEAREST = 8
-#: Of 128 random half-spaces two balls may lie on different sides of so many.
-#: Balls with a link differ in 26 at most on average, unrelated ones in 62.
-DIFFERENT_SIDES = 44
+#: Of 128 random half-spaces two linked vectors lie on different sides of 13 on
+#: average, unrelated ones of 50 to 70.  So many are allowed, and so many more
+#: per radian of the balls' radii: four standard deviations above the average.
+DIFFERENT_SIDES = 26
+SIDES_PER_RADIAN = 57
 BLOCK = 2048
 
 BALL_COLUMNS = "ball bigint, n bigint, radius double, centre binary, ids binary, copies binary, vectors binary, pivots array<int>, side1 bigint, side2 bigint"
@@ -151,10 +153,11 @@ def meetings(balls: DataFrame, n_pivots: int) -> DataFrame:
     near = lambda i: F.col("pivots")[i]
     pairs = combinations(range(min(NEAREST, n_pivots)), 2)
     keys = F.array(*(F.struct(F.least(near(i), near(j)), F.greatest(near(i), near(j))) for i, j in pairs))
-    lists = balls.select(F.explode(keys if n_pivots > 1 else F.array(F.lit(0))).alias("list"), "ball", "side1", "side2")
+    lists = balls.select(F.explode(keys if n_pivots > 1 else F.array(F.lit(0))).alias("list"), "ball", "radius", "side1", "side2")
     a, b = lists.alias("a"), lists.alias("b")
     differ = sum(F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in ("side1", "side2"))
-    met = a.join(b, (F.col("a.list") == F.col("b.list")) & (F.col("a.ball") < F.col("b.ball")) & (differ <= DIFFERENT_SIDES))
+    close = differ <= DIFFERENT_SIDES + SIDES_PER_RADIAN * (F.col("a.radius") + F.col("b.radius"))
+    met = a.join(b, (F.col("a.list") == F.col("b.list")) & (F.col("a.ball") < F.col("b.ball")) & close)
     return met.select(F.col("a.ball").alias("ball"), F.col("b.ball").alias("other")).distinct()
 
 
