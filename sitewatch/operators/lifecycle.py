@@ -158,6 +158,12 @@ def earliest_later_certificate(ncrs: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def event_id(document: F.Column) -> F.Column:
+    """The same id for the same event, whenever it is derived."""
+    key = F.concat_ws("|", F.col("source"), document, F.col("event_type"), F.col("detected_in_batch_id"))
+    return F.substring(F.sha2(key, 256), 1, 32).alias("event_id")
+
+
 def episode_events(
     rows: DataFrame,
     batches: DataFrame,
@@ -231,11 +237,8 @@ def episode_events(
         F.col("resolve_batch").alias("detected_in_batch_id"),
     )
     events = detected.unionByName(resolved)
-    event_id = F.sha2(
-        F.concat_ws("|", F.col("source"), F.col("doc_ref"), F.col("event_type"), F.col("detected_in_batch_id")), 256
-    )
     return events.select(
-        F.substring(event_id, 1, 32).alias("event_id"),
+        event_id(F.col("doc_ref")),
         "oms_location_id",
         F.col("doc_ref").alias("source_document_id"),
         "event_type",

@@ -165,6 +165,17 @@ def match_cascade(sites: DataFrame, registry: DataFrame, salts: int = DEFAULT_SA
     )
 
 
+def updated_matches(sites: DataFrame, registry: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What ``match_cascade`` gives for ``sites``, matching only those anew that
+    ``earlier`` matches against the same registry lack or that have another name
+    or country since: a site's match depends on nothing else."""
+    found = ("registry_site_id", "match_confidence", "match_score")
+    known = earlier.select("oms_location_id", *(F.col(c).alias(f"_{c}") for c in ("site_name", "country")), *found)
+    unchanged = F.col("site_name").eqNullSafe(F.col("_site_name")) & F.col("country").eqNullSafe(F.col("_country"))
+    kept = sites.drop(*found).join(known, "oms_location_id").where(unchanged).drop("_site_name", "_country")
+    return kept.unionByName(match_cascade(sites.join(kept.select("oms_location_id"), "oms_location_id", "left_anti"), registry))
+
+
 def match_summary(matches: DataFrame) -> DataFrame:
     """One row: sites matched exactly, by name, and not at all (zeros when
     there are no sites)."""

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from sitewatch.operators import latest, lifecycle, matching, validate
 from sitewatch.schemas import NON_COMPLIANCE
 from sitewatch.session import checkpoint_root, configure
+from sitewatch.sources import ingest, workbooks
 from sitewatch.sources.tables import Inputs
 
 
 class History:
     """Frames derived from the raw history of one data folder."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, landed: DataFrame | None = None):
         configure(spark)
         self.spark = spark
-        self.inputs = Inputs(spark, base_dir)
+        self.inputs = Inputs(spark, base_dir, landed)
 
     @cached_property
     def batches(self) -> DataFrame:
@@ -66,6 +67,11 @@ class History:
         checkpoint_root(self.spark)
         return matching.match_cascade(self.sites, self.registry).checkpoint()
 
+    def reuse_matches(self, earlier: History) -> None:
+        """Take over the matches of a shorter history of the same data folder."""
+        checkpoint_root(self.spark)
+        self.matches = matching.updated_matches(self.sites, self.registry, earlier.matches).checkpoint()
+
     @cached_property
     def events(self) -> DataFrame:
         """The non-compliance event log with episode bookkeeping
@@ -93,3 +99,16 @@ class History:
     def as_of(self):
         """The latest landing time of batches with rows (one value)."""
         return self.batches_with_rows.agg(F.max("landed_at")).first()[0]
+
+
+class LandedExports:
+    """The exports that have landed as files and are not loaded yet."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        configure(spark)
+        checkpoint_root(spark)
+        inputs = Inputs(spark, base_dir)
+        self.decoded = workbooks.decode_workbooks(inputs.export_files).checkpoint()
+        self.rows = ingest.ingest_files(inputs.export_files, inputs.export_batches, self.decoded).checkpoint()
+        errors = ingest.file_errors(self.decoded)
+        self.errors = workbooks.attach_batches(errors, inputs.export_batches, "path").checkpoint()

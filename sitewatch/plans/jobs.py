@@ -19,14 +19,18 @@ from sitewatch.operators import (
     checks,
     clients,
     curation,
+    dispatch,
+    exposure,
     folding,
     history,
     latest,
     lifecycle,
     matching,
     raw,
+    registry,
     risk,
     stability,
+    survival,
     validate,
     views,
 )
@@ -258,6 +262,13 @@ def unknown_type_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.unknown_types(h.documents, h.inputs.accepted_types)
 
 
+def registry_next_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The site registry with the outcome of reviews, written as a new version."""
+    h = History(spark, base_dir)
+    version = registry.next_registry(h.registry, h.matches, h.inputs.review_decisions)
+    return storage.overwrite(version, new_run_dir(spark, "registry"))
+
+
 def registry_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry sites with the register's current facts about them."""
     h = History(spark, base_dir)
@@ -355,12 +366,34 @@ def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage.append_new(rows, table_dir(spark, "outbox"), ["notification_id"]).select(*rows.columns)
 
 
+def notification_dispatch_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Queued detection notifications settled against the delivery log; the
+    outbox is written anew with their status."""
+    h = History(spark, base_dir)
+    outbox = clients.notification_outbox(h.events, h.inputs.subscriptions)
+    settled = dispatch.dispatch_state(outbox, h.events, h.inputs.delivery_log)
+    others = outbox.where(F.col("event_type") != lifecycle.DETECTED)
+    table = storage.overwrite(settled.unionByName(others, allowMissingColumns=True), new_run_dir(spark, "outbox"))
+    return table.where(F.col("event_type") == lifecycle.DETECTED).select(
+        *dispatch.EVENT, *dispatch.RECIPIENT, "attempts", "status", "sent_at", "may_send"
+    )
+
+
 def supply_chain_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indirect alerts to clients following a direct buyer of the site."""
     h = History(spark, base_dir)
     return clients.supply_chain_alerts(h.events, h.inputs.supplier_links, h.inputs.subscriptions)
 
 
+def supply_chain_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry sites that depend on a supplier with an open report, however
+    many links away."""
+    h = History(spark, base_dir)
+    today = F.to_date(F.lit(h.as_of()))
+    valid = (F.col("valid_from") <= today) & (F.col("valid_to").isNull() | (F.col("valid_to") >= today))
+    return exposure.supply_exposure(lifecycle.open_episodes(h.events), h.inputs.supplier_links.where(valid))
+
+
 def client_active_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open reports at the sites each client follows."""
     h = History(spark, base_dir)
@@ -423,7 +456,7 @@ def high_water_filter(spark: SparkSession, base_dir: str, batch_id: str | None =
     h = History(spark, base_dir)
     batch_id = batch_id or newest_batch_id(h)
     batch = h.batches.where(F.col("ingestion_batch_id") == batch_id).select("source", "landed_at").first()
-    mark = history.high_water_mark(h.bronze, batch["source"], batch["landed_at"])
+    mark = history.high_water_mark(h.bronze, batch["source"], batch["landed_at"]) if batch else None
     return history.high_water_rows(h.bronze, batch_id, mark)
 
 
@@ -473,6 +506,13 @@ def resolution_days_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.resolution_quantiles(h.events, h.documents)
 
 
+def ncr_resolution_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each open report is to be resolved within six months."""
+    h = History(spark, base_dir)
+    h.matches = h.sites.withColumn("registry_site_id", F.lit(None).cast("string")).limit(0)  # not needed here
+    return survival.resolution_forecast(survival.episode_durations(h.events, h.documents, h.positions))
+
+
 def approx_distinct_sites_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct sites per batch and country."""
     return risk.approx_distinct_sites(History(spark, base_dir).bronze)
@@ -498,7 +538,7 @@ def incremental_site_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     that re-scores only new or changed sites."""
     h = History(spark, base_dir)
     newest = h.batches_with_rows.orderBy(F.col("landed_at").desc(), F.col("ingestion_batch_id").desc()).first()
-    earlier_bronze = h.bronze.where(F.col("ingestion_batch_id") != newest["ingestion_batch_id"])
+    earlier_bronze = h.bronze.where(F.col("ingestion_batch_id") != newest["ingestion_batch_id"]) if newest else h.bronze
     target = new_run_dir(spark, "site-matches")
     first = curation.incremental_matches(spark, latest.latest_sites(earlier_bronze), h.registry, None, target + "/v1")
     second = curation.incremental_matches(spark, h.sites, h.registry, first, target + "/v2")
@@ -641,6 +681,8 @@ def stability_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     cuts = stability.cut_times(h.batches_with_rows)
     target = new_run_dir(spark, "stability-model")
     features = stability.stability_features(h.bronze, h.events, cuts).checkpoint()
+    if features.isEmpty():  # too short a history to learn from
+        return stability.unscored(h.bronze)
     if len(cuts) >= 2:
         holdout_model = stability.train(features.where(F.col("cut_at") < F.lit(cuts[-1]).cast("timestamp")))
         auc = stability.holdout_auc(holdout_model, features.where(F.col("cut_at") == F.lit(cuts[-1]).cast("timestamp")))

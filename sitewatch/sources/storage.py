@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from sitewatch.session import checkpoint_root
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The table at ``path``, or None when nothing was written there yet.
     With ``schema`` a table without rows can be read too."""
     try:

@@ -35,17 +35,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class Inputs:
-    """Lazy handles on the input tables of one data folder."""
+    """Lazy handles on the input tables of one data folder; ``landed`` are raw
+    rows of newly landed exports, which follow those of ``export_rows``."""
 
     spark: SparkSession
     base_dir: str
+    landed: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
     @property
     def export_rows(self) -> DataFrame:
-        return self.table("export_rows")
+        loaded = self.table("export_rows")
+        return loaded if self.landed is None else loaded.unionByName(self.landed)
 
     @property
     def export_files(self) -> DataFrame:
