@@ -124,7 +124,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     Ties go to the smaller id.  Rows without a usable vector take no part; a
     repeated row never finds its own id.  Missing dimensions count as 0."""
     usable = vectors.select("vec_id", whole_components(F.col("embedding"), scale).alias("vector"), is_query.alias("asks"))
-    usable = stored(usable.where("vector is not null and vec_id is not null"), "whole-vectors")
+    # Repeated rows would take the places of others among a block's best.
+    usable = usable.where("vector is not null and vec_id is not null").dropDuplicates(["vec_id", "vector"])
+    usable = stored(usable, "whole-vectors")
     n = usable.count()
     parts = max(1, -(-n // BLOCK_VECTORS))
     spread = usable.repartition(parts, F.xxhash64("vec_id")).select("vec_id", "vector")
