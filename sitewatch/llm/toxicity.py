@@ -29,7 +29,6 @@ LABELLED_ROWS = 30_000
 #: Log-likelihood ratio from which a beginning counts as evidence; with millions
 #: of candidates chance alone hardly reaches it.
 LEAST_EVIDENCE = 27.0
-MOST_TERMS = 50_000
 SHORTEST, LONGEST = 4, 12
 #: What each word without known log-odds costs a segment.
 GAP = 0.02
@@ -46,8 +45,9 @@ class ToxicityModel(NamedTuple):
 def segments(positions: Sequence[int], scores: Sequence[float], gap: float = GAP) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (first and last position, total) of a
     sequence in which only ``positions`` have a score and all others cost
-    ``gap``.  Linear in the number of positions but for rare merges."""
-    found: list[list[float]] = []  # first, last, total before, total after
+    ``gap``.  Each segment knows the last one that starts from a lower total,
+    which makes the search linear in the number of positions."""
+    found: list[list[float]] = []  # first, last, total before, total after, last segment with a lower total before
     total, seen = 0.0, -1
     for at, score in zip(positions, scores):
         total -= gap * (at - seen - 1)
@@ -59,13 +59,13 @@ def segments(positions: Sequence[int], scores: Sequence[float], gap: float = GAP
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= now[2]:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= now[3]:
-                found.append(now)
+                found.append([*now, j])
                 break
             now = [found[j][0], now[1], found[j][2], now[3]]
             del found[j:]
-    return [(int(a), int(b), right - left) for a, b, left, right in found]
+    return [(int(a), int(b), right - left) for a, b, left, right, _ in found]
 
 
 def word_scores(part: Slice, terms: dict[bytes, float]) -> tuple:
@@ -155,7 +155,7 @@ def learn_terms(labelled: DataFrame) -> dict[bytes, float]:
     evidence = 2 * (part(a, n * rate) + part(b, n * (1 - rate)))
     odds = F.log((a + rate) / toxic) - F.log((b + 1 - rate) / clean)
     best = counts.select("term", evidence.alias("evidence"), odds.alias("odds")).where(F.col("evidence") >= LEAST_EVIDENCE)
-    rows = best.orderBy(F.desc("evidence"), "term").limit(MOST_TERMS).collect()
+    rows = best.collect()  # bounded by the words of the labelled sample
     return {r["term"].encode(): float(r["odds"]) for r in rows}
 
 
