@@ -104,6 +104,11 @@ def source_thresholds(narrow: DataFrame, weights: Sequence[float], share: float,
     return stored(state.select(*kept, F.shiftleft(F.col("prefix") + nearer, left).alias("threshold")), "mix-thresholds")
 
 
+def copies(most: int) -> Column:
+    """How often the mix takes a document, empty ones included."""
+    return F.least(F.col("whole") + (F.col("h") < F.col("threshold")).cast("int"), F.lit(most))
+
+
 def sized(docs: DataFrame, key: Column, text_col: str, source_col: str) -> DataFrame:
     columns = {"source_key": source_key(F.col(source_col)), "size": word_count(F.col(text_col)), "h": place(key)}
     return stored(docs.select(key.alias("key"), *[c.alias(n) for n, c in columns.items()]), "document-sizes")
@@ -127,8 +132,7 @@ def mix_sources(
     of the document on which its budget runs out."""
     narrow = sized(docs, F.col(id_col), text_col, source_col)
     mixed = narrow.join(lookup_side(source_thresholds(narrow, weights, share, most)), "source_key")
-    copies = F.col("whole") + (F.col("h") < F.col("threshold")).cast("int")
-    return mixed.select(F.col("key").alias("doc_id"), "size", "source_size", "target", copies.alias("copies"))
+    return mixed.select(F.col("key").alias("doc_id"), "size", "source_size", "target", copies(most).alias("copies"))
 
 
 def mixed_documents(
@@ -139,6 +143,5 @@ def mixed_documents(
     key = F.xxhash64(id_col, "text")
     taken = source_thresholds(sized(docs, key, "text", "source"), weights, share, most)
     rows = docs.select(F.struct("*").alias("row"), source_key(F.col("source")).alias("source_key"), place(key).alias("h"))
-    copies = F.col("whole") + (F.col("h") < F.col("threshold")).cast("int")
-    mixed = rows.join(lookup_side(taken), "source_key").where(copies > 0)
-    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    mixed = rows.join(lookup_side(taken), "source_key").where(copies(most) > 0)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies(most)))).select("row.*")
