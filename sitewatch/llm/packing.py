@@ -40,6 +40,9 @@ MARK = np.isin(_BYTES, list(b".,;:!?"))
 REMEMBERED, LONGEST = 500_000, 64
 #: Lengths that differ by less than this share a class of the linear program.
 CLASS_TOKENS = 8
+#: Pieces this much shorter than a sequence go in bundles of as many equal ones as
+#: a class has tokens, so that none is rounded up.
+SHORT_SHARE = 32
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
@@ -179,6 +182,21 @@ def cutting_patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[i
     return result + [(items, 1) for _, items in bins]
 
 
+def length_items(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
+    """What the linear program places, given the number of pieces by length:
+    (length, first and last rank, pieces an item, units, place of the first
+    item among those of its units)."""
+    items, placed = [], {}
+    for length, n in sorted(lengths.items()):
+        bundled = n - n % CLASS_TOKENS if length * SHORT_SHARE <= capacity else 0
+        for first, last, each in ((0, bundled, CLASS_TOKENS), (bundled, n, 1)):
+            units = -(-length * each // CLASS_TOKENS)
+            if last > first:
+                items.append((length, first, last, each, units, placed.get(units, 0)))
+                placed[units] = placed.get(units, 0) + (last - first) // each
+    return items
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -193,21 +211,28 @@ def pack_documents(
     Repeated rows are packed each on their own.  An empty table gives no
     pieces."""
     pieces = stored(cut_pieces(docs, tokenizer_path, end_id, capacity, id_col, text_col), "token-pieces")
-    units = F.ceil(F.col("length") / CLASS_TOKENS).cast("int")
-    pieces = pieces.withColumn("units", units)
-    demand = {r["units"]: r["count"] for r in pieces.groupBy("units").count().collect()}
+    items = length_items({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity)
+    demand: dict[int, int] = {}
+    for _, first, last, each, units, _ in items:
+        demand[units] = demand.get(units, 0) + (last - first) // each
     places, taken, base = [], dict.fromkeys(demand, 0), 0
     for pattern, times in cutting_patterns(demand, capacity // CLASS_TOKENS):
         for size, each in pattern.items():
             places.append((size, taken[size], taken[size] + each * times, each, base))
             taken[size] += each * times
         base += times
+    # A few rows per length.
+    items_schema = "length bigint, first_rank bigint, last_rank bigint, per_item bigint, units int, item bigint"
+    items = F.broadcast(docs.sparkSession.createDataFrame(items, items_schema))
     schema = "units int, first bigint, last bigint, each bigint, base bigint"
-    places = F.broadcast(docs.sparkSession.createDataFrame(places, schema))  # a few rows per length class
-    ranked = sequence_within(pieces, "units", [F.col("doc_id"), F.col("start")], "rank")
+    places = F.broadcast(docs.sparkSession.createDataFrame(places, schema))
+    ranked = sequence_within(pieces, "length", [F.col("doc_id"), F.col("start")], "rank")
     rank = F.col("rank") - 1
-    placed = ranked.join(places, "units").where((rank >= F.col("first")) & (rank < F.col("last")))
-    sequence = F.col("base") + F.floor((rank - F.col("first")) / F.col("each"))
+    ranked = ranked.join(items, "length").where((rank >= F.col("first_rank")) & (rank < F.col("last_rank")))
+    item = F.col("item") + F.floor((rank - F.col("first_rank")) / F.col("per_item"))
+    placed = ranked.withColumn("item", item).join(places, "units")
+    placed = placed.where((F.col("item") >= F.col("first")) & (F.col("item") < F.col("last")))
+    sequence = F.col("base") + F.floor((F.col("item") - F.col("first")) / F.col("each"))
     earlier = Window.partitionBy("sequence_id").orderBy("doc_id", "start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("sequence_id", sequence.cast("bigint")).select(
         "doc_id",

@@ -59,6 +59,13 @@ def test_mix_takes_the_long_document_that_comes_nearer(spark):
         assert abs((source["size"] * source["copies"]).sum() - source["target"].iloc[0]) <= 500
 
 
+def test_mix_takes_no_document_more_than_twice(spark):
+    rows = [(i, "w" if i < 3 else "", "small") for i in range(200)] + [(500 + i, "w " * 90, "z") for i in range(50)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert mix_sources(frame).toPandas()["copies"].max() == 2
+    assert mixed_documents(frame).groupBy("doc_id").count().toPandas()["count"].max() == 2
+
+
 def test_patterns_place_every_piece():
     rng = np.random.default_rng(2)
     # Enough small pieces to fill what the large ones leave.
@@ -90,6 +97,13 @@ def test_remembered_chunks_give_the_tokenizers_ids(tokenizer_path):
         assert got == wanted
 
 
+def test_short_pieces_leave_little_padding(spark, tokenizer_path):
+    texts = [(i, text) for i, text in enumerate(["a b"] * 3000 + [""] * 3001 + ["a b c d e f g h"] * 3002)]
+    pieces = pack_documents(spark.createDataFrame(texts, "doc_id bigint, text string"), tokenizer_path).toPandas()
+    used = pieces.groupby("sequence_id")["length"].sum()
+    assert len(pieces) == len(texts) and used.max() <= 2048 and used.sum() > 0.95 * 2048 * (len(used) - 1)
+
+
 def test_packing_round_trip(spark, tokenizer_path):
     texts = {1: "word " * 900, 2: None, 3: "", 4: "Some text, and more of it.", 5: "x y z " * 40}
     rows = [*texts.items(), (4, texts[4])]  # a repeated row is packed twice

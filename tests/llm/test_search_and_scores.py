@@ -27,6 +27,7 @@ def test_search_equals_brute_force(spark):
     rows = [(i, v.tolist(), "x") for i, v in vectors.items()]
     rows += [(400, None, "x"), (450, [1.0, None], "x"), (500, [math.nan] * 12, "x"), (550, [math.inf] * 12, "x"), (600, [], "x")]
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, score string")
+    rows += [row for row in rows if row[0] in (0, 7, 50, 303)] * 8  # repeated queries and neighbours
     whole = {i: np.floor(256 * v.astype(float)).astype(int) for i, v in vectors.items()} | {600: np.zeros(12, int)}
     want = []
     for q in [i for i in whole if i % 50 == 0]:
@@ -52,6 +53,12 @@ def test_segments_hold_the_best_one():
             assert max(total for _, _, total in found) == pytest.approx(best_total(scores))
 
 
+def test_segments_of_a_long_text():
+    scores = [1.0, -3.0] * 150_000  # each segment starts from a lower total than all before
+    assert len(segments(range(len(scores)), scores)) == 150_000
+    assert len(segments(range(len(scores)), [1.0, -0.5] * 150_000)) == 1
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(6)
     plain = ["".join(rng.choices("abcdefg", k=5)) for _ in range(300)]
