@@ -26,6 +26,7 @@ from sitewatch.operators import (
     latest,
     lifecycle,
     matching,
+    places,
     raw,
     registry,
     risk,
@@ -35,7 +36,7 @@ from sitewatch.operators import (
     views,
 )
 from sitewatch.plans import pipeline
-from sitewatch.plans.context import History
+from sitewatch.plans.context import History, LandedExports
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
 from sitewatch.session import new_run_dir, table_dir
 from sitewatch.sources import ingest, storage, workbooks
@@ -229,6 +230,22 @@ def match_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return matching.review_queue(h.matches, h.registry)
 
 
+def match_candidates_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry sites at the addresses of unmatched sites, to propose links."""
+    h = History(spark, base_dir)
+    return places.address_candidates(h.matches, h.registry)
+
+
+def new_site_screening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites that first appear in a landed export, screened against all known
+    ones; those that may be known are written to a review queue."""
+    known = History(spark, base_dir)
+    h = History(spark, base_dir, LandedExports(spark, base_dir).rows)
+    screened = places.screen_new_sites(h.sites, known.sites, h.registry).checkpoint()
+    storage.overwrite(screened.where(F.col("route") == places.REVIEW), new_run_dir(spark, "new-site-reviews"))
+    return screened
+
+
 def apply_review_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches overridden by the latest review decision per site, written with
     all site attributes as a new version of the sites table."""
