@@ -72,6 +72,14 @@ class Cuts(NamedTuple):
     shared: dict[int, tuple[np.ndarray, np.ndarray]]  # per order: codes whose context lies in several slices, counts
 
 
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and how often each occurs; sorts ``values`` in
+    place, which spares a copy."""
+    values.sort()
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[first], np.diff(np.append(first, len(values)))
+
+
 def byte_stream(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """The bytes to predict, each as the low byte of a number whose high bytes
     are its context, the nearest first, and the text of each."""
@@ -105,7 +113,7 @@ def byte_stream(part: Slice) -> tuple[np.ndarray, np.ndarray]:
         if k >= ACROSS:
             codes &= np.where(near, np.uint64((1 << 8 * (k + 1)) - 1), ~np.uint64(0))
     turned = codes[wanted].byteswap()
-    return (turned << np.uint64(8)) | (turned >> np.uint64(56)), np.repeat(np.arange(n), lengths + 1)
+    return (turned << np.uint64(8)) | (turned >> np.uint64(56)), np.repeat(np.arange(n, dtype=np.int32), lengths + 1)
 
 
 def nearest(n: int) -> np.uint64:
@@ -233,7 +241,7 @@ def slice_bounds(texts: DataFrame, volume: int) -> np.ndarray:
     def some(batches):
         for batch in batches:
             for part in slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(byte_stream(part)[0])[::64].view(np.int64))], ["code"])
+                yield pa.RecordBatch.from_arrays([pa.array(counted(byte_stream(part)[0])[0][::64].view(np.int64))], ["code"])
 
     share = max(SAMPLED_TEXT, n_slices << 18) / max(volume, 1)
     sampled = texts.select("text") if share >= 1 else texts.select("text").sample(share, seed=5)
@@ -272,10 +280,12 @@ def cut_texts(texts: DataFrame, bounds: np.ndarray) -> DataFrame:
                 rows.append(batch.select([0, 1]).slice(part.first, n))
                 mine = trained[part.first : part.first + n]
                 codes, row = byte_stream(part)
-                grams.append(merge_runs(codes, mine[row].astype(np.int64)))
+                used = mine[row]
+                (seen, n_seen), (other, _) = counted(codes[used]), counted(codes[~used])
+                grams.append(merge_runs(np.append(seen, other), np.append(n_seen, np.zeros(len(other), np.int64))))
                 at = words(part)
                 found = np.append(word_hashes(part, at)[mine[at.row]], np.full(mine.sum(), END_WORD))
-                hashes.append(merge_runs(found, np.ones(len(found), np.int64)))
+                hashes.append(counted(found))
                 held += len(part.data) + n
                 if len(grams) >= 8:
                     grams, hashes = [merged(grams)], [merged(hashes)]
@@ -394,11 +404,13 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
 
     def score(table: pa.Table) -> pa.Table:
         """One chunk: its texts and the scores of its codes."""
+        pa.default_memory_pool().release_unused()  # what the chunk before took
         by_part = sorted(zip(table["part"].to_pylist(), table["keys"].to_pylist()))
         batches = pa.ipc.open_stream(by_part[0][1]).read_all().to_batches()
         code_score = np.concatenate([unpacked(scores, np.float32) for _, scores in by_part[1:]])
+        del by_part
         streams = [(batch, part, *byte_stream(part)) for batch in batches for part in slices(batch.column(1))]
-        distinct = np.unique(np.concatenate([np.unique(codes) for _, _, codes, _ in streams]))
+        distinct, _ = counted(np.concatenate([counted(codes.copy())[0] for _, _, codes, _ in streams]))
         return pa.Table.from_batches(list(scored_rows(streams, distinct, code_score)))
 
     def scored_rows(streams, distinct, code_score) -> Iterator[pa.RecordBatch]:
@@ -406,7 +418,8 @@ def score_texts(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
         slot = lambda codes: ((codes * _NODE) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         place_of = np.zeros(1 << SLOT_BITS, np.int32)  # of the last code in each slot; others are searched
         place_of[slot(distinct)] = np.arange(len(distinct))
-        for batch, part, codes, row in streams:
+        while streams:
+            batch, part, codes, row = streams.pop(0)
             n = len(part.bounds) - 1
             at = place_of[slot(codes)]
             other = np.flatnonzero(distinct[at] != codes)
