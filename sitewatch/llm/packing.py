@@ -38,6 +38,8 @@ MARK = np.isin(_BYTES, list(b".,;:!?"))
 #: Encoded chunks that a worker remembers before it forgets those not met
 #: lately, and the longest of them in bytes.
 REMEMBERED, LONGEST = 500_000, 64
+#: Bytes of text encoded at once; the more, the fewer chunks are looked up again.
+ENCODED_BYTES = 1 << 22
 #: Lengths that differ by less than this share a class of the linear program.
 CLASS_TOKENS = 8
 #: Pieces this much shorter than a sequence go in bundles of as many equal ones as
@@ -102,7 +104,7 @@ def cut_pieces(
     def cut(batches):
         encode = text_encoder(tokenizer_path)
         for batch in batches:
-            for part in slices(batch.column(1), lower=False):
+            for part in slices(batch.column(1), ENCODED_BYTES, lower=False):
                 ids, bounds = encode(part)
                 rows = []
                 for i, doc_id in enumerate(batch.column(0).slice(part.first, len(bounds) - 1).to_pylist()):
