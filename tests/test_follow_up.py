@@ -91,10 +91,10 @@ def test_registry_takes_over_reviews(spark):
         (1, "L1", "R1", "merge"), (2, "L1", "R1", "Separate "),  # the later one counts
         (3, "L2", "R2", "merge"), (4, "L5", "R2", "merge"),
         (5, "L3", "R3", "separate"), (6, "L4", "R9", "separate"), (7, "L7", "R5", "merge"), (8, "L9", None, "defer"),
-    ]
+    ]
     decisions = spark.createDataFrame(decisions, "decision_id bigint, oms_location_id string, registry_site_id string, decision string").withColumn("decided_at", F.timestamp_seconds("decision_id"))
     found = {r["registry_site_id"]: (r["oms_location_id"], r["is_new"]) for r in next_registry(registry, matches, decisions).collect()}
     assert found == {
         "R1": (None, False), "R2": ("L2", False), "R3": (None, False), "R4": ("L3", False), "R5": ("L9", False),
         "RS-L1": ("L1", True), "RS-L4": ("L4", True),
-    }
+    }
