@@ -33,6 +33,7 @@ from sitewatch.operators import (
     stability,
     survival,
     validate,
+    view_history,
     views,
 )
 from sitewatch.plans import pipeline
@@ -273,6 +274,12 @@ def compliance_view_accepted(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.compliance_view_accepted(h.registry, h.matches, h.documents, h.inputs.accepted_types)
 
 
+def compliance_view_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Since when and until when the customer view showed each document."""
+    h = History(spark, base_dir)
+    return view_history.customer_view_history(h.bronze, h.registry, h.inputs.accepted_types)
+
+
 def unknown_type_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current documents per document type that is not accepted."""
     h = History(spark, base_dir)
