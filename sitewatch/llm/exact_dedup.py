@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.llm.tables import lookup_side, stored
+from sitewatch.llm.tables import looked_up, stored
 
 RUN_SCHEMA = "quotient int, remainders binary, counts binary"
 #: A partition passes its filter on and starts another after this many fingerprints.
@@ -103,15 +103,13 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("norm"))
     fingerprint = F.xxhash64("norm")
     repeated = stored(repeated_fingerprints(rows.select(fingerprint.alias("fingerprint"))), "repeated-fingerprints")
-    suspects = rows.select("id", "norm", fingerprint.alias("fingerprint")).join(
-        lookup_side(repeated.select("fingerprint")), "fingerprint", "left_semi"
-    )
+    texts = rows.select("id", "norm", fingerprint.alias("fingerprint"))
+    suspects = looked_up(texts, repeated.select("fingerprint"), "fingerprint", "left_semi")
     # Grouping by the text itself compares bytes; each task sends a text once.
     groups = suspects.groupBy("norm").agg(F.min("id").alias("keep"), F.count(F.lit(1)).alias("n")).where("n > 1")
     groups = stored(groups.select(F.sha2("norm", 256).alias("text_sha256"), "keep", "n"), "exact-copies")
-    marked = rows.select("row", "id", F.sha2("norm", 256).alias("text_sha256")).join(
-        lookup_side(groups), "text_sha256", "left"
-    )
+    hashed = rows.select("row", "id", F.sha2("norm", 256).alias("text_sha256"))
+    marked = looked_up(hashed, groups, "text_sha256", "left")
     keep = F.coalesce("keep", "id")
     return marked.select(
         "row",

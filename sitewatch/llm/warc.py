@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.llm.tables import lookup_side, stored
+from sitewatch.llm.tables import looked_up, stored
 from sitewatch.session import new_run_dir
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -126,7 +126,7 @@ def plan_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     large = rows.where(F.octet_length("payload") >= least_bytes)
     groups = large.groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n"))
     groups = stored(groups.where("n > 1").select("digest", "response"), "equal-payloads")
-    joined = rows.join(lookup_side(groups), "digest", "left")
+    joined = looked_up(rows, groups, "digest", "left")
     return joined.select(
         "page_id", "url", "payload", "digest", F.when(F.col("response") != F.col("page_id"), F.col("response")).alias("refers_to")
     )

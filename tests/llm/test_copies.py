@@ -7,7 +7,9 @@ import string
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from sitewatch.llm import tables
 from sitewatch.llm.exact_dedup import filter_runs, mark_exact_copies, merge_runs, without_exact_copies
 from sitewatch.llm.ngram_join import near_copy_groups
 
@@ -32,7 +34,9 @@ def test_filters_merge_without_loss():
     assert got == want
 
 
-def test_exact_copies(spark):
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_exact_copies(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     texts = [(9, "a  b"), (4, "a\tb"), (7, "a b "), (5, None), (3, ""), (8, "x" * 200_000), (2, "x" * 200_000), (6, "ü")]
     texts += [(6, "ü")]  # a repeated row
     docs = documents(spark, texts)
