@@ -5,7 +5,8 @@ equivalent spellings unified, punctuation and white space as single blanks) and
 hashed; equal digests mean the same licence.  No text is compared in part: a
 whole document or one whole line of it is a known text or is not.
 
-Short notices are listed here.  Full licences and the headers they propose for
+Short notices are listed here, and the BSD licences are put together from their
+clauses; a holder named within them makes no difference.  Other full licences and the headers they propose for
 source files are in ``license_digests.csv``: the licence, the digest of the
 canonical form, and a word that every text of that form contains.
 """
@@ -80,6 +81,63 @@ KNOWN_LICENSES = [
 ]
 
 
+_BSD_INTRO = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution.",
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the copyright holder.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.",
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def bsd_texts() -> list[tuple[str, str]]:
+    """The BSD licences under their usual titles, with clauses marked by
+    numbers, letters or signs."""
+    texts = []
+    for n, adjectives in ((2, ("Simplified ", "FreeBSD ")), (3, ("New ", "Modified ", "Revised ")), (4, ("Original ",))):
+        clauses = [c for i, c in enumerate(_BSD_CLAUSES) if i < 2 or n == 4 or (n == 3 and i == 3)]
+        titles = ["", "BSD License", f"BSD {n}-Clause License", f"{n}-Clause BSD License", f"BSD-{n}-Clause"]
+        titles += [f"{a}BSD License".replace("FreeBSD BSD", "FreeBSD") for a in adjectives]
+        titles += [f"BSD {n}-Clause {a}License" for a in adjectives]
+        for title in dict.fromkeys([*titles, *(f"The {t}" for t in titles if t)]):
+            for marks in ("****", "1234", "abcd"):
+                listed = " ".join(f"{mark} {clause}" for mark, clause in zip(marks, clauses))
+                texts.append((f"BSD-{n}-Clause", f"{title} {_BSD_INTRO} {listed} {_BSD_DISCLAIMER}"))
+    return texts
+
+
+#: Where BSD licences name their holder, in canonical form, and the words that stand for any holder.
+HOLDER_CLAUSES = {
+    r"\bneither the names? of .{1,200}? nor the names of (?:(?:its|their|other|the|any) )*contributors may\b": (
+        "neither the name of the copyright owner nor the names of its contributors may"
+    ),
+    r"\bthis product includes software developed by .{1,200}? (?=(?:4 |d )?neither the name\b)": (
+        "this product includes software developed by the copyright owner "
+    ),
+    r"\bthis software is provided by .{1,200}? as is and any express\b": (
+        "this software is provided by the copyright owners and contributors as is and any express"
+    ),
+    r"\bin no event shall .{1,200}? be liable for any direct\b": (
+        "in no event shall the copyright owner or contributors be liable for any direct"
+    ),
+}
+
 #: A line that says whose copyright it is.  Without a year it must name someone:
 #: licences have lines that begin with "(c)" as a list does, or "copyright notice".
 COPYRIGHT_LINE = (
@@ -94,18 +152,23 @@ COPYRIGHT_LINE = (
 
 
 def canonical(text: Column) -> Column:
-    """The canonical form of a licence text; null stays null."""
+    """The canonical form of a licence text, whoever holds the copyright; null
+    stays null."""
     plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
     words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    each = EQUIVALENT_SPELLINGS.items()
-    return reduce(lambda out, pair: F.regexp_replace(out, rf"\b{pair[0]}\b", pair[1]), each, words)
+    each = [(rf"\b{word}\b", same) for word, same in EQUIVALENT_SPELLINGS.items()] + list(HOLDER_CLAUSES.items())
+    return reduce(lambda out, pair: F.regexp_replace(out, *pair), each, words)
 
 
 def anchor(text: str) -> str:
-    """The longest word of a known text that no equivalent spelling touches:
-    every text equal to it contains that word.  Empty if there is none."""
-    touched = {w for pair in EQUIVALENT_SPELLINGS.items() for text in pair for w in text.split()} | {"copyright"}
-    return max((w for w in re.findall(r"[a-z]+", text.lower()) if w not in touched), key=lambda w: (len(w), w), default="")
+    """The longest word of a known text, in all its equivalent spellings (a
+    pattern): every text equal to it contains one of them.  Empty if there is
+    none."""
+    pairs = EQUIVALENT_SPELLINGS.items()
+    unsure = {w for pair in pairs if " " in "".join(pair) for side in pair for w in side.split()} | {"copyright"}
+    word = max((w for w in re.findall(r"[a-z]+", text.lower()) if w not in unsure), key=lambda w: (len(w), w), default="")
+    same = EQUIVALENT_SPELLINGS.get(word, word)
+    return "|".join(sorted({word, same} | {spelling for spelling, target in pairs if target == same}))
 
 
 def anchor_pattern(anchors: set[str]) -> str:
@@ -138,7 +201,7 @@ def scan_licenses(
     ``known`` (licence and text) replaces the known licences.  Their number does
     not depend on the documents, so their digests are broadcast."""
     listed = [] if known else listed_digests()
-    known = known or KNOWN_LICENSES
+    known = known or KNOWN_LICENSES + bsd_texts()
     digests = F.broadcast(known_digests(docs.sparkSession, known, listed))
     pattern = anchor_pattern({anchor(text) for _, text in known} | {word for _, _, word in listed})
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sitewatch.llm import tables
 from sitewatch.llm.licenses import KNOWN_LICENSES, scan_licenses
 from sitewatch.llm.lm_scoring import score_texts
 from sitewatch.llm.topk import top_inner_products
@@ -170,12 +171,21 @@ OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
     mit = next(text for name, text in KNOWN_LICENSES if name == "MIT" and len(text) > 500)
     mit = mit.replace("MIT License ", "MIT License\n\nCopyright (c) Jane Doe\n\n")
-    rows = [(1, header), (2, bsd), (3, mit), (4, bsd.replace("binary", "any"))]
+    third = """3. Neither the name of Invented Widgets, Inc. nor the names of its contributors
+   may be used to endorse or promote products derived from this software without
+   specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY INVENTED WIDGETS, INC."""
+    named = bsd.replace("2-Clause", "3-Clause").replace("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS", third)
+    named = named.replace("SHALL THE COPYRIGHT HOLDER OR", "SHALL INVENTED WIDGETS, INC. OR")
+    rows = [(1, header), (2, bsd), (3, mit), (4, bsd.replace("binary", "any")), (5, named), (6, "Licenced under CC BY 4.0")]
     found = scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert {r["doc_id"]: r["license"] for r in found} == {1: "Apache-2.0", 2: "BSD-2-Clause", 3: "MIT", 4: None}
+    assert {r["doc_id"]: r["license"] for r in found} == {1: "Apache-2.0", 2: "BSD-2-Clause", 3: "MIT", 4: None, 5: "BSD-3-Clause", 6: "CC-BY-4.0"}
 
 
-def test_archive_round_trip(spark):
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_archive_round_trip(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     long = "ä\r\n\r\n" * 400
     pages = {1: long, 2: long, 3: "short", 4: "short", 5: None, 6: "", 9: long, 8: "z" * 3_000_000}
     rows = [(i, None if i == 5 else f"http://a.example/{i} x\r\n", html) for i, html in pages.items()]
