@@ -17,7 +17,7 @@ from sitewatch.llm.mixing import mixed_documents
 from sitewatch.llm.ngram_join import near_copy_groups
 from sitewatch.llm.packing import pack_documents
 from sitewatch.llm.queries import TOXIC_FROM
-from sitewatch.llm.tables import lookup_side, read, stored
+from sitewatch.llm.tables import looked_up, lookup_side, read, stored
 from sitewatch.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -28,7 +28,7 @@ def row_key() -> Column:
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is in ``keys`` (column ``key``)."""
     rows = docs.select(F.struct("*").alias("row"), row_key())
-    return rows.join(lookup_side(keys), "key", "left_anti").select("row.*")
+    return looked_up(rows, keys, "key", "left_anti").select("row.*")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
