@@ -41,6 +41,7 @@ from sitewatch.plans.context import History, LandedExports
 from sitewatch.schemas import EXPORT_FIELDS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_METADATA_FIELDS
 from sitewatch.session import new_run_dir, table_dir
 from sitewatch.sources import ingest, storage, workbooks
+from sitewatch.sources.releases import Releases
 from sitewatch.streaming import monitors
 from sitewatch.sources.tables import table_path
 
@@ -493,13 +494,17 @@ def history_retention(spark: SparkSession, base_dir: str, cutoff: dt.datetime =
 
 
 def incremental_latest_fold(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The document state folded batch by batch (each state written as a new
-    version); equal to the full rebuild."""
+    """The document state folded batch by batch, each state a release; equal to
+    the full rebuild.  Every fold reads the rows of its batch only."""
     h = History(spark, base_dir)
     order = [r["ingestion_batch_id"] for r in h.batches_with_rows.orderBy("landed_at", "ingestion_batch_id").collect()]
-    target = new_run_dir(spark, "document-state")
-    state = folding.fold_batches(spark, h.bronze, order, target)
-    return latest.conform_documents(state).select(*DOCUMENT_OUTPUT)
+    columns = h.bronze.select("doc_ref", *folding.STATE_PAYLOAD)
+    by_batch = storage.overwrite_partitions(columns, new_run_dir(spark, "bronze"), "ingestion_batch_id")
+    state = folding.DocumentState(Releases(spark, new_run_dir(spark, "document-state")))
+    for batch_id in order:
+        state.fold(batch_id, by_batch.where(F.col("ingestion_batch_id") == F.lit(batch_id)))
+    newest = state.read() if order else folding.fold(None, columns)
+    return latest.conform_documents(newest).select(*DOCUMENT_OUTPUT)
 
 
 # --- risk -------------------------------------------------------------------
