@@ -27,6 +27,10 @@ WORDS = 5
 SIMILAR = 75
 #: N-grams that a task gathers before it hands them to the fragments.
 GATHERED = 3_000_000
+#: N-grams of one fragment at most, on average: what a task holds at once.
+FRAGMENT_GRAMS = 2_000_000
+#: Fragments whose parcels are handed on together.
+HANDED_ON = 64
 #: Sets that are compared with each other at once.
 GROUP_SETS = 1024
 FRAGMENT_COLUMNS = 2048
@@ -97,19 +101,28 @@ def unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
     return tuple(np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in kinds.items())
 
 
-def by_part(parts: np.ndarray, owner: np.ndarray, n_parts: int, n_sets: int):
-    """Order of n-grams by part (stable), their bounds, and per part how many
-    n-grams each set has there."""
+def by_part(parts: np.ndarray, owner: np.ndarray, n_parts: int):
+    """Order of n-grams by part (stable), and for each part that has any: its
+    number, which n-grams of that order, of which sets, and how many of each.
+    ``owner`` ascends."""
     order = np.argsort(parts.astype(np.uint16 if n_parts < 1 << 16 else np.uint32), kind="stable")
-    counts = np.bincount(parts * n_sets + owner, minlength=n_parts * n_sets).reshape(n_parts, n_sets)
-    return order, np.concatenate(([0], np.cumsum(counts.sum(axis=1)))), counts.astype(np.uint32)
-
-
-def shared_sets(docs: DataFrame, n: int, similar: int, text_col: str) -> DataFrame:
+    parts, owner = parts[order], owner[order]
+    runs = np.flatnonzero(np.concatenate((np.ones(min(1, len(parts)), bool), (parts[1:] != parts[:-1]) | (owner[1:] != owner[:-1]))))
+    ends = np.append(runs, len(parts))
+    found, first = np.unique(parts[runs], return_index=True)
+    bounds = np.append(first, len(runs)).tolist()
+    pieces = [
+        (int(p), slice(ends[a], ends[b]), owner[runs[a:b]], np.diff(ends[a : b + 1]).astype(np.uint32))
+        for p, a, b in zip(found, bounds[:-1], bounds[1:])
+    ]
+    return order, pieces
+
+
+def shared_sets(docs: DataFrame, n: int, similar: int, text_col: str, n_parts: int) -> DataFrame:
     """Distinct sets of which enough occurs in other sets too: ``set_key``,
     ``size``, ``grams`` (the shared n-grams, rarest first) and ``probe``, how
-    many of the first ones any similar set must meet."""
-    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many of the first ones any similar set must meet.  The order of n-grams is
+    cut into ``n_parts`` fragments."""
 
     def cut(batches):
         keys, sets, held, seen = [], [], 0, set()
@@ -119,13 +132,12 @@ def shared_sets(docs: DataFrame, n: int, similar: int, text_col: str) -> DataFra
             sizes = np.array([len(s) for s in sets], np.uint32)
             owner = np.repeat(np.arange(len(sets)), sizes)
             part = ((grams >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
-            order, bounds, counts = by_part(part, owner, n_parts, len(sets))
+            order, pieces = by_part(part, owner, n_parts)
             grams, all_keys = grams[order], np.array(keys, np.int64)
-            for p in range(n_parts):
-                here = counts[p] > 0
-                if here.any():
-                    row = parcel(p, all_keys[here], sizes[here], counts[p][here], grams[bounds[p] : bounds[p + 1]])
-                    yield from parcels([row]).to_batches()
+            for first in range(0, len(pieces), HANDED_ON):
+                together = pieces[first : first + HANDED_ON]
+                rows = [parcel(p, all_keys[here], sizes[here], counts, grams[mine]) for p, mine, here, counts in together]
+                yield from parcels(rows).to_batches()
 
         for batch in batches:
             for part in slices(batch.column(0)):
@@ -159,13 +171,9 @@ def shared_sets(docs: DataFrame, n: int, similar: int, text_col: str) -> DataFra
         owner, shared = np.repeat(np.arange(len(keys)), counts), of_gram > 1
         grams, of_gram, owner = grams[shared], of_gram[shared], owner[shared]
         target = keys.view(np.uint64) % np.uint64(n_parts)
-        order, bounds, counts = by_part(target[owner].astype(np.int64), owner, n_parts, len(keys))
-        grams, of_gram, rows = grams[order], of_gram[order], []
-        for p in range(n_parts):
-            here, mine = counts[p] > 0, slice(bounds[p], bounds[p + 1])
-            if here.any():
-                rows.append(parcel(p, keys[here], sizes[here], counts[p][here], grams[mine], of_gram[mine]))
-        return parcels(rows)
+        order, pieces = by_part(target[owner].astype(np.int64), owner, n_parts)
+        grams, of_gram = grams[order], of_gram[order]
+        return parcels([parcel(p, keys[here], sizes[here], counts, grams[mine], of_gram[mine]) for p, mine, here, counts in pieces])
 
     def assemble(table: pa.Table) -> pa.Table:
         keys, sizes, counts, grams, holders = unpacked(table)
@@ -182,8 +190,18 @@ def shared_sets(docs: DataFrame, n: int, similar: int, text_col: str) -> DataFra
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(grams[order].view(np.int64)))
         return pa.table({"set_key": distinct[kept], "size": sizes[kept], "grams": lists, "probe": probe[kept]})
 
-    counted = docs.select(text_col).mapInArrow(cut, PARCEL).groupBy("part").applyInArrow(count_holders, PARCEL)
-    return counted.groupBy("part").applyInArrow(assemble, "set_key bigint, size bigint, grams array<bigint>, probe bigint")
+    def fragments(rows: DataFrame):
+        return rows.repartition(n_parts, "part").groupBy("part")
+
+    counted = fragments(docs.select(text_col).mapInArrow(cut, PARCEL)).applyInArrow(count_holders, PARCEL)
+    return fragments(counted).applyInArrow(assemble, "set_key bigint, size bigint, grams array<bigint>, probe bigint")
+
+
+def fragment_count(keyed: DataFrame) -> int:
+    """Fragments for the sets of ``keyed``: the more n-grams, the more, so that
+    none outgrows the memory of a task."""
+    total = keyed.agg(F.sum("n_shingles")).first()[0] or 0
+    return max(int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // FRAGMENT_GRAMS))
 
 
 def overlaps(grams: np.ndarray, owner: np.ndarray, n_sets: int) -> np.ndarray:
@@ -262,7 +280,7 @@ def near_copy_groups(
     nothing.  Texts with the same set (also repeated rows) link.  Sets are
     compared by 64-bit hashes of their n-grams."""
     keyed = stored(set_keys(docs, n, id_col, text_col), "ngram-set-keys")
-    sets = stored(shared_sets(docs, n, similar, text_col), "shared-ngram-sets")
+    sets = stored(shared_sets(docs, n, similar, text_col, fragment_count(keyed)), "shared-ngram-sets")
     joined = stored(connected_components(similar_sets(sets, similar)), "similar-sets")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
     grouped = keyed.join(lookup_side(joined), F.col("set_key") == F.col("node"), "left")

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sitewatch.llm import tables
+from sitewatch.llm import ngram_join, tables
 from sitewatch.llm.exact_dedup import filter_runs, mark_exact_copies, merge_runs, without_exact_copies
 from sitewatch.llm.ngram_join import near_copy_groups
 
@@ -88,3 +88,12 @@ def test_near_copies_equal_brute_force(spark):
     found = near_copy_groups(documents(spark, rows)).collect()
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), min(group[i])) for i, _ in rows]
     assert len({min(g) for g in group.values()}) < len(rows) - 20
+
+
+def test_fragments_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FRAGMENT_GRAMS", 100)
+    words = [f"w{i}" for i in range(3000)]
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(words[:-9])), (3, " ".join(words[::-1]))])
+    keyed = ngram_join.set_keys(docs, 5, "doc_id", "text")
+    assert ngram_join.fragment_count(keyed) == 90
+    assert sorted(map(tuple, near_copy_groups(docs).collect())) == [(1, 2996, 1), (2, 2987, 1), (3, 2996, 3)]
