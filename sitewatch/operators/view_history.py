@@ -55,7 +55,7 @@ def matched_versions(sites: DataFrame, registry: DataFrame) -> DataFrame:
     open_sites = sites.join(exact, "oms_location_id", "left_anti")
     names = open_sites.select("country", "site_name").distinct()
     names = names.withColumn("oms_location_id", F.to_json(F.struct("country", "site_name")))
-    best = matching.best_candidates(matching.name_similarity(names, registry, exact.limit(0)))
+    best = matching.best_candidates(matching.name_similarity(names, registry, exact.limit(0), best=1))
     named = names.join(best.select("oms_location_id", "registry_site_id"), "oms_location_id").drop("oms_location_id")
     return sites.join(exact, "oms_location_id").unionByName(open_sites.join(named, ["country", "site_name"]))
 
