@@ -46,3 +46,10 @@ def test_similar_names_across_blocks(spark, monkeypatch):
     best = {x: max(s for _, n, _, s in want if n == x) for _, x, _, _ in want}
     found = {tuple(r) for r in similar_names(sites, known, best=1).collect()}
     assert found <= want and {r for r in want if r[3] == best[r[1]]} <= found
+
+
+def test_blocks_of_names_spread_over_tasks(spark):
+    names = some_names(random.Random(3), 24, False)
+    sites = spark.createDataFrame([(c, n) for c in "ABCDEFGH" for n in names], "country string, site_name string")
+    found = similar_names(sites, sites.withColumnRenamed("site_name", "canonical_name"), best=1)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
