@@ -7,12 +7,14 @@ cities, then names at similar addresses.  No stage pairs all sites of a country.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from sitewatch.functions.similarity import LENGTH_RATIO_LONG, name_score
-from sitewatch.operators.matching import MATCH_THRESHOLD, exact_matches, name_pairs
+from sitewatch.operators.matching import MATCH_THRESHOLD, exact_matches, name_pairs, similar_names
 
 PLACE = ("country", "city", "address")
 REVIEW, LINKED, NEW = "review", "linked", "new"
@@ -25,6 +27,11 @@ def similar_texts(pairs: DataFrame, a: str, b: str, score: str, threshold: float
     return distinct.withColumn(score, name_score(F.col(a), F.col(b), threshold)).where(F.col(score) >= threshold)
 
 
+def rounded(score: Column) -> Column:
+    """``score`` rounded to six places the way the scores it is made of are."""
+    return F.pandas_udf(lambda values: pd.Series([round(x, 6) for x in values], dtype="float64"), T.DoubleType())(score)
+
+
 def similar_places(left: DataFrame, right: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Same-country pairs of rows (``id``, ``country``, ``city``, ``address``)
     whose cities and addresses both reach ``threshold``: ``id``, ``other_id``,
@@ -37,10 +44,17 @@ def similar_places(left: DataFrame, right: DataFrame, threshold: float = MATCH_T
     scores = similar_texts(cities, "city", "other_city", "city_score", threshold)
     cities = cities.join(scores, ["city", "other_city"])
 
-    near = left.select(*PLACE).distinct().join(cities, ["country", "city"])
+    # Each city is compared as a whole with all addresses in cities like it.
+    area = F.to_json(F.struct("country", "city")).alias("area")
+    here = left.select(area, *PLACE).distinct()
     known = right.select(F.col("other_country").alias("country"), "other_city", "other_address").distinct()
-    near = near.join(known, ["country", "other_city"])
-    near = near.join(similar_texts(near, "address", "other_address", "address_score", threshold), ["address", "other_address"])
+    there = known.join(cities, ["country", "other_city"]).select(area, "other_city", "other_address", "city_score")
+    scores = similar_names(
+        here.select(F.col("area").alias("country"), F.col("address").alias("site_name")),
+        there.select(F.col("area").alias("country"), F.col("other_address").alias("canonical_name")),
+        threshold,
+    ).toDF("area", "address", "other_address", "address_score")
+    near = here.join(scores, ["area", "address"]).join(there, ["area", "other_address"]).drop("area")
     others = right.withColumnRenamed("other_country", "country")
     pairs = left.join(near, list(PLACE)).join(others, ["country", "other_city", "other_address"])
     return pairs.select("id", "other_id", "address_score", "city_score")
@@ -57,7 +71,7 @@ def site_places(sites: DataFrame, *more: str) -> DataFrame:
 def address_candidates(matches: DataFrame, registry: DataFrame) -> DataFrame:
     """Registry sites at the address of each unmatched site, best first."""
     pairs = similar_places(site_places(matches.where("match_confidence = 'unmatched'")), registry_places(registry))
-    scored = pairs.withColumn("score", F.round((F.col("address_score") + F.col("city_score")) / 2, 6))
+    scored = pairs.withColumn("score", rounded((F.col("address_score") + F.col("city_score")) / 2))
     best = Window.partitionBy("id").orderBy(F.desc("score"), F.desc("address_score"), "other_id")
     return scored.select(
         F.col("id").alias("oms_location_id"),
