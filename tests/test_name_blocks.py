@@ -7,7 +7,7 @@ import pytest
 
 from sitewatch.functions.name_blocks import Comparison, Names, Patterns
 from sitewatch.functions.similarity import weighted_ratio
-from sitewatch.operators.matching import similar_names
+from sitewatch.operators.matching import nearest_names, similar_names
 
 WORDS = ["Acme", "GmbH", "Pharma", "Isar", "Bio", "AG", "& Co", "x"]
 
@@ -33,6 +33,19 @@ def test_blocks_equal_plain_scores(longest, words):
         for x in range(len(a)):
             least = sorted(want[x, y] for y in range(len(b)))[-best]
             assert all(got.get((x, y)) == want[x, y] for y in range(len(b)) if want[x, y] >= least)
+    for floor in (-1.0, 60.0, 85.0):
+        found, score = compared.nearest(np.full(len(a), floor))
+        for x in range(len(a)):
+            highest, first = max((want[x, y], -y) for y in range(len(b)))
+            assert (found[x], score[x]) == ((-first, highest) if highest >= floor else (-1, floor))
+
+
+def test_the_nearest_name_is_one_row_however_many_share_a_word(spark):
+    sites = spark.createDataFrame([("Spain", f"Acme {'x' * k}") for k in (2, 3)], "country string, site_name string")
+    known = [(f"R{k:03}", "Spain", f"Acme Laboratories of Town {k:03}") for k in range(200)]
+    registry = spark.createDataFrame(known[::-1], "registry_site_id string, country string, canonical_name string")
+    found = nearest_names(sites, registry)
+    assert sorted(map(tuple, found.collect())) == [("Spain", "Acme xx", "R000", 85.5), ("Spain", "Acme xxx", "R000", 85.5)]
 
 
 def test_similar_names_across_blocks(spark, monkeypatch):
