@@ -38,6 +38,8 @@ ACROSS = 5  # a context reaches this far, and beyond it only to the start of its
 END = 0x0A  # never within a text, where white space is a blank
 #: Bytes of text in a chunk, and for which there is one slice of the contexts.
 CHUNK_TEXT, SLICE_TEXT, LEAST_SLICES = 1 << 22, 1 << 24, 16
+#: How hard a chunk's texts are compressed; they are written twice.
+TEXT_LEVEL = 5
 #: Bytes of text from which the slices' bounds are estimated, at least.
 SAMPLED_TEXT = 1 << 26
 #: Word counts kept in memory by every task; rarer words are joined.
@@ -138,15 +140,18 @@ def edges(bounds: np.ndarray, part: int, order: int) -> np.ndarray:
 
 
 def known_contexts(codes: np.ndarray, counts: np.ndarray, part: int, cuts: Cuts) -> list[Known]:
-    """Per order what is known of the contexts of a slice, given its counts."""
+    """Per order what is known of the contexts of a slice, given its sorted
+    distinct codes and their counts."""
     found = []
     for order in ORDERS:
-        own, n = merge_runs(reduced(codes, order), counts)
+        own, n = codes, counts  # the longest contexts are the codes themselves
         if order != max(ORDERS):
+            own, n = merge_runs(reduced(codes, order), counts)
             ends, (shared, total) = edges(cuts.bounds, part, order), cuts.shared[order]
             inner, mine = ~np.isin(own & ~BYTE, ends), np.isin(shared & ~BYTE, ends)
             own, n = merge_runs(np.append(own[inner], shared[mine]), np.append(n[inner], total[mine]))
-        found.append(Known(own, np.append(0, np.cumsum(n))))
+        upto = np.append(0, np.cumsum(n))
+        found.append(Known(own, upto.astype(np.int32) if upto[-1] < 1 << 31 else upto))
     return found
 
 
@@ -260,7 +265,7 @@ def cut_texts(texts: DataFrame, bounds: np.ndarray) -> DataFrame:
     def handed_on(chunk, rows, grams, hashes):
         table = pa.Table.from_batches(rows)
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=TEXT_LEVEL))) as out:
             out.write_table(table)
         yield piece(chunk, TEXTS, sink.getvalue().to_pybytes())
         codes, counts = merged(grams)
@@ -298,11 +303,25 @@ def cut_texts(texts: DataFrame, bounds: np.ndarray) -> DataFrame:
     return texts.select("doc_id", "text", "trained").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def slice_counts(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The codes of each chunk in a slice; all distinct ones and their counts."""
-    codes = [unpacked(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = [unpacked(c, np.uint32) for c in table["counts"].to_pylist()]
-    return codes, *merge_runs(np.concatenate(codes), np.concatenate(counts).astype(np.int64))
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The packed numbers of all rows, unpacked one row at a time."""
+    ends = np.cumsum([int.from_bytes(row.as_py()[:8], "little") // np.dtype(kind).itemsize for row in column])
+    values = np.empty(ends[-1], kind)
+    for row, end in zip(column, ends.tolist()):
+        own = unpacked(row.as_py(), kind)
+        values[end - len(own) : end] = own
+    return values
+
+
+def slice_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct codes of a slice and their counts."""
+    codes = joined(table["keys"], np.uint64)
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    counts = joined(table["counts"], np.uint32)[order]
+    del order
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[first], np.add.reduceat(counts, first, dtype=np.int64)
 
 
 def fit_mixing(pieces: DataFrame, bounds: np.ndarray) -> tuple[Mixing, Cuts]:
@@ -312,7 +331,7 @@ def fit_mixing(pieces: DataFrame, bounds: np.ndarray) -> tuple[Mixing, Cuts]:
 
     def merge(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        _, codes, counts = slice_counts(table)
+        codes, counts = slice_counts(table)
         codes, counts = codes[counts > 0], counts[counts > 0]
         rows = [(max(ORDERS), packed(codes), packed(counts))]
         for order in ORDERS[:-1]:
@@ -359,10 +378,12 @@ def piece_scores(pieces: DataFrame, model: Mixing, cuts: Cuts) -> DataFrame:
 
     def score(table: pa.Table) -> pa.Table:
         (model, cuts), part = sent.value, table["part"][0].as_py()
-        by_chunk, codes, counts = slice_counts(table)
+        codes, counts = slice_counts(table)
         known = known_contexts(codes[counts > 0], counts[counts > 0], part, cuts)
+        del counts
         scores = code_scores(model, known, codes).astype(np.float32)
-        found = [packed(scores[np.searchsorted(codes, own)]) for own in by_chunk]
+        del known
+        found = [packed(scores[np.searchsorted(codes, unpacked(own.as_py(), np.uint64))]) for own in table["keys"]]
         return pa.table({"chunk": table["chunk"], "part": table["part"], "keys": found, "counts": pa.array([b""] * len(found))})
 
     return pieces.where("part >= 0").groupBy("part").applyInArrow(score, PIECE_SCHEMA)

@@ -6,15 +6,17 @@ import hashlib
 import io
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sitewatch.llm import tables
 from sitewatch.llm.licenses import KNOWN_LICENSES, scan_licenses
-from sitewatch.llm.lm_scoring import score_texts
+from sitewatch.llm.lm_scoring import packed, score_texts, slice_counts
 from sitewatch.llm.topk import top_inner_products
 from sitewatch.llm.toxicity import fit_toxicity, score_toxicity, segments
 from sitewatch.llm.warc import archive_round_trip, read_archives, records, write_archives
@@ -110,6 +112,19 @@ def test_rare_contexts_of_much_text_count(spark):
     assert scores.where("doc_id >= 5000").agg(F.max("bits_per_byte")).first()[0] < 1
 
 
+def test_counts_of_a_slice_take_few_copies():
+    rng = np.random.default_rng(2)
+    chunks = [np.unique(rng.integers(0, 1 << 20, 50_000)).astype(np.uint64) for _ in range(20)]
+    table = pa.table({"keys": [packed(c) for c in chunks], "counts": [packed(np.full(len(c), 3, np.uint32)) for c in chunks]})
+    tracemalloc.start()
+    codes, counts = slice_counts(table)[-2:]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    values, n = np.unique(np.concatenate(chunks), return_counts=True)
+    assert codes.tolist() == values.tolist() and counts.tolist() == (3 * n).tolist()
+    assert peak < 5 * 8 * sum(map(len, chunks))
+
+
 def test_licences_by_canonical_text(spark):
     rows = [
         (1, "licenced under the APACHE licence - version 2.0"),
