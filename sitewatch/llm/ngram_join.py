@@ -26,9 +26,9 @@ WORDS = 5
 #: Least similarity in percent.
 SIMILAR = 75
 #: N-grams that a task gathers before it hands them to the fragments.
-GATHERED = 3_000_000
+GATHERED = 1_000_000
 #: N-grams of one fragment at most, on average: what a task holds at once.
-FRAGMENT_GRAMS = 2_000_000
+FRAGMENT_GRAMS = 1_000_000
 #: Fragments whose parcels are handed on together.
 HANDED_ON = 64
 #: Sets that are compared with each other at once.
@@ -130,8 +130,9 @@ def shared_sets(docs: DataFrame, n: int, similar: int, text_col: str, n_parts: i
         def handed_on():
             grams = np.concatenate(sets)
             sizes = np.array([len(s) for s in sets], np.uint32)
-            owner = np.repeat(np.arange(len(sets)), sizes)
-            part = ((grams >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
+            sets.clear()
+            owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+            part = ((grams >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.uint32)
             order, pieces = by_part(part, owner, n_parts)
             grams, all_keys = grams[order], np.array(keys, np.int64)
             for first in range(0, len(pieces), HANDED_ON):
@@ -157,7 +158,7 @@ def shared_sets(docs: DataFrame, n: int, similar: int, text_col: str, n_parts: i
 
     def count_holders(table: pa.Table) -> pa.Table:
         keys, sizes, counts, grams, _ = unpacked(table)
-        # Several tasks may have sent the same set.
+        # A set may have been sent more than once.
         _, first = np.unique(keys, return_index=True)
         own = np.zeros(len(keys), bool)
         own[first] = True

@@ -97,3 +97,8 @@ def test_fragments_grow_in_number_not_in_size(spark, monkeypatch):
     keyed = ngram_join.set_keys(docs, 5, "doc_id", "text")
     assert ngram_join.fragment_count(keyed) == 90
     assert sorted(map(tuple, near_copy_groups(docs).collect())) == [(1, 2996, 1), (2, 2987, 1), (3, 2996, 3)]
+
+
+def test_a_fragment_holds_a_million_ngrams(spark):
+    sizes = spark.createDataFrame([(60_000_000,), (40_000_000,)], "n_shingles bigint")
+    assert ngram_join.fragment_count(sizes) == 100
