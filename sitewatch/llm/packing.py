@@ -37,7 +37,7 @@ LETTER = (_BYTES < 0x80) & np.array([chr(b).isalpha() for b in _BYTES])
 MARK = np.isin(_BYTES, list(b".,;:!?"))
 #: Encoded chunks that a worker remembers before it forgets those not met
 #: lately, and the longest of them in bytes.
-REMEMBERED, LONGEST = 500_000, 64
+REMEMBERED, LONGEST = 150_000, 64
 #: Bytes of text encoded at once; the more, the fewer chunks are looked up again.
 ENCODED_BYTES = 1 << 22
 #: Lengths that differ by less than this share a class of the linear program.
